@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import cleaning, labels, sessions
+from churnwise.operators import cleaning, economics, labels, metrics, sessions
 from churnwise.sources.log import read_table
 from churnwise.sources.tables import materialize, shared_dir
 
@@ -190,4 +190,83 @@ def churn_labels_after(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "annotations")]
+# --- evaluation of deployed-model scores ---------------------------------------
+
+
+def _eval_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.labelled_scores(_scores(spark, table_dir))
+
+
+def _curve(spark: SparkSession, table_dir: str) -> DataFrame:
+    return materialize(metrics.score_curve(_eval_rows(spark, table_dir)), "curve")
+
+
+def roc_auc(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.roc_auc(_curve(spark, table_dir))
+
+
+def weighted_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    counts = metrics.default_counts(_eval_rows(spark, table_dir))
+    return metrics.weighted_metrics(counts, ["modelVersion"])
+
+
+def confusion_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(metrics.default_counts(_eval_rows(spark, table_dir)))
+
+
+def roc_curve(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.roc_points(_curve(spark, table_dir))
+
+
+def threshold_for_recall(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.threshold_for_recall(metrics.roc_points(_curve(spark, table_dir)))
+
+
+def _threshold_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    rows = _eval_rows(spark, table_dir)
+    thresholds = materialize(metrics.threshold_for_recall(metrics.roc_points(_curve(spark, table_dir))), "thresholds")
+    return metrics.confusion_at(rows, thresholds)
+
+
+def threshold_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.positive_class_metrics(_threshold_counts(spark, table_dir))
+
+
+def classification_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.classification_report(_threshold_counts(spark, table_dir), ["modelVersion", "target"])
+
+
+def model_version_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    keyed = _scores(spark, table_dir).distinct().where(F.col("churn").isNotNull())
+    rows = keyed.select("modelVersion", "sessionId", F.col("probability_1").alias("score"), F.col("churn").alias("label"))
+    return metrics.model_version_comparison(rows)
+
+
+def short_term_benefit(spark: SparkSession, table_dir: str) -> DataFrame:
+    return economics.short_term_benefit(_threshold_counts(spark, table_dir)).select(
+        "modelVersion", "target", "tp", "fp", "short_term_benefit"
+    )
+
+
+def lifetime_benefit(spark: SparkSession, table_dir: str) -> DataFrame:
+    return economics.lifetime_benefit(_threshold_counts(spark, table_dir)).select(
+        "modelVersion", "target", "tp", "fp", "ltv", "lifetime_benefit"
+    )
+
+
+def revenue_scenarios(spark: SparkSession, table_dir: str) -> DataFrame:
+    return economics.revenue_scenarios(_threshold_counts(spark, table_dir)).select(
+        "modelVersion", "target", "offer_spend", "revenue_with_offers", "revenue_without_offers", "best"
+    )
+
+
+def approx_roc_curve(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.approx_roc_points(_curve(spark, table_dir))
+
+
+def approx_roc_auc(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.approx_roc_auc(metrics.approx_roc_points(_curve(spark, table_dir)))
+
+
+def approx_threshold_for_recall(spark: SparkSession, table_dir: str) -> DataFrame:
+    return metrics.approx_threshold_for_recall(metrics.approx_roc_points(_curve(spark, table_dir)))

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import cleaning, economics, labels, metrics, sessions
+from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
 from churnwise.sources.log import read_table
 from churnwise.sources.tables import materialize, shared_dir
 
@@ -160,7 +160,7 @@ def global_mean_interval(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def impute_intervals(spark: SparkSession, table_dir: str) -> DataFrame:
     t = sessions.add_interval_stats(_timeline(spark, table_dir))
-    return sessions.impute_intervals(t, sessions.global_mean_interval(t)).select(
+    return sessions.impute_intervals(t, sessions.global_mean_value(t)).select(
         "userId", "sessionId", "avg_session_interval", "stddev_session_interval"
     )
 
@@ -270,3 +270,71 @@ def approx_roc_auc(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_threshold_for_recall(spark: SparkSession, table_dir: str) -> DataFrame:
     return metrics.approx_threshold_for_recall(metrics.approx_roc_points(_curve(spark, table_dir)))
+
+
+# --- labelled sessions, splits and folds ----------------------------------------
+
+
+def _labelled(spark: SparkSession, table_dir: str) -> DataFrame:
+    return materialize(labels.churn_labels(_features(spark, table_dir), "before"), "labelled")
+
+
+def _split(spark: SparkSession, table_dir: str) -> DataFrame:
+    return materialize(sampling.stratified_user_split(_labelled(spark, table_dir)), "split")
+
+
+def user_churn_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sampling.user_churn_status(_labelled(spark, table_dir))
+
+
+def stratified_user_split(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _split(spark, table_dir).select("userId", "sessionId", "churn", "split")
+
+
+def stratified_user_folds(spark: SparkSession, table_dir: str) -> DataFrame:
+    train = _split(spark, table_dir).where(F.col("split") == "train")
+    return train.select("userId", "sessionId", "churn", "fold")
+
+
+def fold_train_sets(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sampling.fold_train_sets(_split(spark, table_dir))
+
+
+def split_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sampling.split_summary(_split(spark, table_dir))
+
+
+def baseline_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    return models.baseline_metrics(_split(spark, table_dir).where(F.col("split") == "test"))
+
+
+# --- encoding -------------------------------------------------------------------
+
+
+def index_categories(spark: SparkSession, table_dir: str) -> DataFrame:
+    feats = _features(spark, table_dir)
+    indexed = encoding.index_categories(feats, encoding.fit_vocabulary(feats))
+    return indexed.select("userId", "sessionId", "genderIndex", "levelIndex", "platformIndex")
+
+
+def one_hot_encode(spark: SparkSession, table_dir: str) -> DataFrame:
+    feats = _features(spark, table_dir)
+    vocab = encoding.fit_vocabulary(feats)
+    return encoding.one_hot_long(encoding.index_categories(feats, vocab), vocab)
+
+
+def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    feats = _features(spark, table_dir)
+    keep = ["userId", "sessionId"]
+    wide, names = encoding.with_slots(feats, encoding.fit_vocabulary(feats), keep)
+    return encoding.to_long(wide, names, keep)
+
+
+def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    split = _split(spark, table_dir)
+    keep = ["userId", "sessionId", "split"]
+    wide, names = encoding.with_slots(split, encoding.fit_vocabulary(split), keep)
+    wide = materialize(wide, "slots")
+    stats = encoding.fit_standardizer(wide.where(F.col("split") == "train"), len(names))
+    long = encoding.to_long(encoding.standardize(wide, stats), names, keep)
+    return long.select("userId", "sessionId", "name", "split", "value")

@@ -40,11 +40,14 @@ def running_totals(
     value_cols: list[str],
     ranges: int = DEFAULT_RANGES,
     rows_per_range: int = ROWS_PER_RANGE,
+    tiebreak: list[str] | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``keys`` whose
     ``order_col`` is at most this row's (ascending, inclusive).
 
-    Rows must be unique per (keys, order_col). Also adds ``cum_rows``, the
+    Rows must be unique per (keys, order_col, *tiebreak); ``tiebreak`` columns
+    order rows with equal ``order_col`` (equal values always share a range).
+    Also adds ``cum_rows``, the
     1-based position of the row in that order. The number of ranges follows
     the input size (one range per ``ROWS_PER_RANGE`` rows, at most
     ``ranges``), so every window partition stays bounded; pass a
@@ -57,7 +60,11 @@ def running_totals(
     else:
         tagged = range_ids(base, order_col, n_ranges)
     sums = value_cols + ["_one"]
-    inside = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    inside = (
+        Window.partitionBy(*keys, "_range")
+        .orderBy(order_col, *(tiebreak or []))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     local = tagged.withColumns({f"_run_{c}": F.sum(c).over(inside) for c in sums})
     totals = tagged.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

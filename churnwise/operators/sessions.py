@@ -246,18 +246,19 @@ def global_mean_interval(t: DataFrame) -> DataFrame:
     return t.agg(F.coalesce(value, F.lit(0.0)).alias("global_avg_interval"))
 
 
-def impute_intervals(t: DataFrame, global_mean: DataFrame) -> DataFrame:
-    """Missing mean gap becomes the global mean, missing deviation 0.0. The
-    global value is one row, so broadcasting it is always safe."""
-    return (
-        t.crossJoin(F.broadcast(global_mean))
-        .withColumns(
-            {
-                "avg_session_interval": F.coalesce("avg_session_interval", "global_avg_interval"),
-                "stddev_session_interval": F.coalesce(F.col("stddev_session_interval"), F.lit(0.0)),
-            }
-        )
-        .drop("global_avg_interval")
+def global_mean_value(t: DataFrame) -> float:
+    """The global mean gap as a number: one aggregate row, so collecting it is
+    bounded."""
+    return float(global_mean_interval(t).first()[0])
+
+
+def impute_intervals(t: DataFrame, global_mean: float) -> DataFrame:
+    """Missing mean gap becomes the global mean, missing deviation 0.0."""
+    return t.withColumns(
+        {
+            "avg_session_interval": F.coalesce(F.col("avg_session_interval"), F.lit(global_mean)),
+            "stddev_session_interval": F.coalesce(F.col("stddev_session_interval"), F.lit(0.0)),
+        }
     )
 
 
@@ -272,7 +273,7 @@ def session_feature_frame(sessions: DataFrame) -> DataFrame:
     ``sessions_from_log`` (or ``rollup_sessions``)."""
     t = materialize(user_timeline(add_tenure(add_timestamps(sessions))), "timeline")
     t = add_normalized_length(add_deviation(add_interval_stats(t)))
-    return impute_intervals(t, global_mean_interval(t))
+    return impute_intervals(t, global_mean_value(t))
 
 
 def session_features(sessions: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
 from churnwise.sources.log import read_table
-from churnwise.sources.tables import materialize, shared_dir
+from churnwise.plans import labelled_sessions, retention, validation
+from churnwise.sources.tables import materialize, read_latest, shared_dir, write_version
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -338,3 +339,36 @@ def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
     stats = encoding.fit_standardizer(wide.where(F.col("split") == "train"), len(names))
     long = encoding.to_long(encoding.standardize(wide, stats), names, keep)
     return long.select("userId", "sessionId", "name", "split", "value")
+
+
+# --- jobs that write tables ---------------------------------------------------------
+
+
+def event_log_validation(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = output_dir(spark, table_dir, "event_log_validation")
+    tagged = validation.validate_log(_log(spark, table_dir), f"{root}/clean_log", f"{root}/quarantine")
+    return tagged.select("ts", "userId", "sessionId", "itemInSession", "page", "reason")
+
+
+def labelled_session_build(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = output_dir(spark, table_dir, "labelled_sessions")
+    return labelled_sessions.write_labelled_sessions(spark, _log(spark, table_dir), path)
+
+
+def apply_threshold(spark: SparkSession, table_dir: str, threshold: float = 0.5) -> DataFrame:
+    decided, _, _ = retention.apply_threshold(_scores(spark, table_dir), threshold)
+    return decided
+
+
+def retention_offer_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    report, before, after = retention.offer_report(_scores(spark, table_dir))
+    path = output_dir(spark, table_dir, "retention_offer_report")
+    write_version(report, path)
+    retention.log_counts(before, after, "retention offer report")
+    return read_latest(spark, path)
+
+
+def retention_target_list(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = output_dir(spark, table_dir, "retention_targets")
+    write_version(retention.offer_list(_scores(spark, table_dir)), path)
+    return read_latest(spark, path)

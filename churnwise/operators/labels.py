@@ -23,8 +23,14 @@ from churnwise.operators.sessions import user_timeline
 
 CHURN_COUNT = page_column(CHURN_PAGE)
 
-_DAY_ORDER = Window.partitionBy("userId", "_day").orderBy("_pos")
-_DAY_SEQUENCE = Window.partitionBy("userId").orderBy("_day")
+
+
+def _day_order():
+    return Window.partitionBy("userId", "_day").orderBy("_pos")
+
+
+def _day_sequence():
+    return Window.partitionBy("userId").orderBy("_day")
 
 
 def churn_labels(
@@ -44,16 +50,16 @@ def churn_labels(
     churn_pos = F.when(F.col(churn_count) > 0, F.col("_pos"))
     if direction == "before":
         per_day = t.groupBy("userId", "_day").agg(F.min(churn_pos).alias("_edge"))
-        later = _DAY_SEQUENCE.rowsBetween(1, Window.unboundedFollowing)
+        later = _day_sequence().rowsBetween(1, Window.unboundedFollowing)
         carry = per_day.withColumn("_carry", F.min("_edge").over(later)).drop("_edge")
-        inside = F.min(churn_pos).over(_DAY_ORDER.rowsBetween(0, Window.unboundedFollowing))
+        inside = F.min(churn_pos).over(_day_order().rowsBetween(0, Window.unboundedFollowing))
         nearest = F.coalesce(inside, F.col("_carry"))
         hit = (nearest - F.col("_pos")) <= horizon
     else:
         per_day = t.groupBy("userId", "_day").agg(F.max(churn_pos).alias("_edge"))
-        earlier = _DAY_SEQUENCE.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = _day_sequence().rowsBetween(Window.unboundedPreceding, -1)
         carry = per_day.withColumn("_carry", F.max("_edge").over(earlier)).drop("_edge")
-        inside = F.max(churn_pos).over(_DAY_ORDER.rowsBetween(Window.unboundedPreceding, 0))
+        inside = F.max(churn_pos).over(_day_order().rowsBetween(Window.unboundedPreceding, 0))
         nearest = F.coalesce(inside, F.col("_carry"))
         hit = (F.col("_pos") - nearest) <= horizon
     labelled = t.join(carry, ["userId", "_day"])
@@ -80,3 +86,13 @@ LABELLED_AFTER_CTES = _label_sql("3 PRECEDING AND CURRENT ROW")
 
 CHURN_LABELS_SQL = f"{LABELLED_BEFORE_CTES}\nSELECT userId, sessionId, activity_date, churn FROM labelled"
 CHURN_LABELS_AFTER_SQL = f"{LABELLED_AFTER_CTES}\nSELECT userId, sessionId, activity_date, churn FROM labelled"
+
+LABELLED_SESSION_BUILD_SQL = f"""{LABELLED_BEFORE_CTES}
+SELECT userId, sessionId, gender, level, platform, itemInSession, length, numberOfSongs, total_sessions,
+  avg_session_length, avg_songs_per_session, deviation_from_avg_length, deviation_from_avg_songs,
+  page_about, page_add_friend, page_add_to_playlist, page_downgrade, page_error, page_help, page_home,
+  page_logout, page_nextsong, page_roll_advert, page_save_settings, page_settings, page_submit_downgrade,
+  page_submit_upgrade, page_thumbs_down, page_thumbs_up, page_upgrade, status_200, status_307, status_404,
+  registration_date, activity_date, tenure, activity_recency, avg_session_interval, stddev_session_interval,
+  normalized_length, churn
+FROM labelled"""

@@ -364,7 +364,7 @@ def approx_threshold_for_recall(
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over a view named scored_sessions.
 
-EVAL_ROWS_CTE = """
+_EVAL_TEMPLATE = """
 WITH rows AS (
   SELECT modelVersion, probability_1 AS score, churn AS label, sessionId, userId, scoredAt
   FROM (SELECT DISTINCT * FROM scored_sessions) WHERE churn IS NOT NULL
@@ -398,33 +398,53 @@ thresholds AS (
   FROM tot v CROSS JOIN targets t LEFT JOIN points p ON p.modelVersion = v.modelVersion
   GROUP BY v.modelVersion, t.target
 ),
-counts AS (
+{COUNTS}
+default_counts AS (
+  SELECT modelVersion,
+    CAST(count(*) FILTER (WHERE score > 0.5 AND label = 1) AS BIGINT) AS tp,
+    CAST(count(*) FILTER (WHERE score > 0.5 AND label = 0) AS BIGINT) AS fp,
+    CAST(count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS BIGINT) AS tn,
+    CAST(count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS BIGINT) AS fn
+  FROM rows GROUP BY modelVersion
+)"""
+
+
+def _counts_sql(prefix: str, thresholds: str) -> str:
+    """Confusion counts and positive-class metrics at the thresholds of CTE
+    ``thresholds``, as CTEs ``<prefix>counts``, ``<prefix>metrics`` and
+    ``<prefix>metrics_f1``."""
+    return f"""{prefix}counts AS (
   SELECT h.modelVersion, h.target, h.threshold,
     CAST(count(*) FILTER (WHERE r.score >= h.threshold AND r.label = 1) AS BIGINT) AS tp,
     CAST(count(*) FILTER (WHERE r.score >= h.threshold AND r.label = 0) AS BIGINT) AS fp,
     CAST(count(*) FILTER (WHERE (h.threshold IS NULL OR r.score < h.threshold) AND r.label = 0) AS BIGINT) AS tn,
     CAST(count(*) FILTER (WHERE (h.threshold IS NULL OR r.score < h.threshold) AND r.label = 1) AS BIGINT) AS fn
-  FROM thresholds h JOIN rows r ON r.modelVersion = h.modelVersion
+  FROM {thresholds} h JOIN rows r ON r.modelVersion = h.modelVersion
   GROUP BY h.modelVersion, h.target, h.threshold
 ),
-metrics AS (
+{prefix}metrics AS (
   SELECT *,
     CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
     CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
-  FROM counts
+  FROM {prefix}counts
 ),
-metrics_f1 AS (
+{prefix}metrics_f1 AS (
   SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
-  FROM metrics
+  FROM {prefix}metrics
+),"""
+
+
+EVAL_ROWS_CTE = _EVAL_TEMPLATE.replace(
+    "{COUNTS}",
+    _counts_sql("", "thresholds")
+    + """
+report_thresholds AS (
+  SELECT h.modelVersion, h.target, CASE WHEN t.P > 0 AND t.N > 0 THEN h.threshold END AS threshold
+  FROM thresholds h JOIN tot t USING (modelVersion)
 ),
-default_counts AS (
-  SELECT modelVersion,
-    CAST(count(*) FILTER (WHERE score > 0.5 AND label = 1) AS BIGINT) AS tp,
-    CAST(count(*) FILTER (WHERE score > 0.5 AND label = 0) AS BIGINT) AS fp,
-    CAST(count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS BIGINT) AS tn,
-    CAST(count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS BIGINT) AS fn
-  FROM rows GROUP BY modelVersion
-)"""
+"""
+    + _counts_sql("report_", "report_thresholds"),
+)
 
 
 def _class_sql(source: str) -> str:
@@ -540,3 +560,24 @@ SELECT modelVersion, CAST(sessions AS BIGINT) AS sessions, auc,
   CAST(rank() OVER (ORDER BY auc DESC NULLS LAST) AS INTEGER) AS auc_rank
 FROM f1s
 """
+
+APPLY_THRESHOLD_SQL = """
+SELECT sessionId, userId, modelVersion, probability_1, churn,
+       CAST(probability_1 >= 0.5 AS INTEGER) AS prediction
+FROM scored_sessions
+"""
+
+RETENTION_TARGET_LIST_SQL = f"""{EVAL_ROWS_CTE},
+version_thresholds AS (
+  SELECT v.target, max(p.threshold) FILTER (WHERE p.tpr >= v.target AND p.threshold IS NOT NULL) AS threshold
+  FROM (SELECT 0.6::DOUBLE AS target) v
+  LEFT JOIN points p ON p.modelVersion = 'lr-2025.04'
+  GROUP BY v.target
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY scoredAt DESC, probability_1 DESC, sessionId DESC) AS rn
+  FROM (SELECT DISTINCT * FROM scored_sessions) WHERE modelVersion = 'lr-2025.04'
+)
+SELECT userId, sessionId, scoredAt, probability_1 FROM latest
+WHERE rn = 1 AND probability_1 >= (SELECT threshold FROM version_thresholds)
+"""

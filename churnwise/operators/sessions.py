@@ -90,9 +90,16 @@ SESSION_FEATURE_COLUMNS = (
     ]
 )
 
-# Window over one account's sessions of one UTC day, in timeline order.
-_DAY_ORDER = Window.partitionBy("userId", "_day").orderBy(F.col("activity_date").asc_nulls_last(), "sessionId")
-_DAY_SEQUENCE = Window.partitionBy("userId").orderBy("_day")
+
+
+def _day_order():
+    """One account's sessions of one UTC day, in timeline order."""
+    return Window.partitionBy("userId", "_day").orderBy(F.col("activity_date").asc_nulls_last(), "sessionId")
+
+
+def _day_sequence():
+    """One account's days in order (one row per day in the per-day table)."""
+    return Window.partitionBy("userId").orderBy("_day")
 
 
 def _first_of_session(column: str) -> Column:
@@ -187,9 +194,9 @@ def user_timeline(sessions: DataFrame) -> DataFrame:
     per_day = per_day.withColumns(
         {
             "_offset": F.coalesce(
-                F.sum("_n").over(_DAY_SEQUENCE.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+                F.sum("_n").over(_day_sequence().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
             ),
-            "_prev_last": F.lag("_day_last").over(_DAY_SEQUENCE),
+            "_prev_last": F.lag("_day_last").over(_day_sequence()),
         }
     )
     per_user = s.groupBy("userId").agg(
@@ -199,8 +206,8 @@ def user_timeline(sessions: DataFrame) -> DataFrame:
     )
     carry = per_day.join(per_user, "userId").drop("_n", "_day_last")
     t = s.join(carry, ["userId", "_day"])
-    rank = F.row_number().over(_DAY_ORDER)
-    previous = F.when(rank == 1, F.col("_prev_last")).otherwise(F.lag("activity_date").over(_DAY_ORDER))
+    rank = F.row_number().over(_day_order())
+    previous = F.when(rank == 1, F.col("_prev_last")).otherwise(F.lag("activity_date").over(_day_order()))
     gap = (F.unix_seconds(F.col("activity_date")) - F.unix_seconds(previous)) / 60.0
     return t.withColumns({"_pos": F.col("_offset") + rank, "activity_recency": F.coalesce(gap, F.lit(0.0))}).drop(
         "_offset", "_prev_last"

@@ -69,7 +69,7 @@ def spark_frame(sdf) -> pd.DataFrame:
 
 
 def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
-    return to_pandas(con.execute(sql).to_arrow_table())
+    return to_pandas(con.sql(sql).to_arrow_table())
 
 
 def assert_same(sdf, sql: str, con: duckdb.DuckDBPyConnection, rel: float = 1e-6, abs_: float = 1e-6) -> None:

@@ -372,3 +372,75 @@ def retention_target_list(spark: SparkSession, table_dir: str) -> DataFrame:
     path = output_dir(spark, table_dir, "retention_targets")
     write_version(retention.offer_list(_scores(spark, table_dir)), path)
     return read_latest(spark, path)
+
+
+# --- models ---------------------------------------------------------------------------
+
+
+def _model_inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, list[str]]:
+    """Wide slot table of all labelled sessions with split, fold and label; the
+    category vocabulary is fitted on training sessions only."""
+    split = _split(spark, table_dir)
+    vocab = encoding.fit_vocabulary(split.where(F.col("split") == "train"))
+    labelled = split.withColumn(models.LABEL, F.col("churn").cast("double"))
+    keep = ["userId", "sessionId", "churn", models.LABEL, "split", "fold"]
+    wide, names = encoding.with_slots(labelled, vocab, keep)
+    return materialize(wide, "model_inputs"), names
+
+
+def _train(wide: DataFrame) -> DataFrame:
+    return wide.where(F.col("split") == "train")
+
+
+def logistic_regression(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    model = models.fit(_train(wide), len(names), "logistic_regression")
+    return models.coefficients(model, names).select("name", "coefficient")
+
+
+def random_forest(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    return models.importances(models.fit(_train(wide), len(names), "random_forest"), names)
+
+
+def gradient_boosted_trees(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    return models.importances(models.fit(_train(wide), len(names), "gradient_boosted_trees"), names)
+
+
+def cross_validate(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    return models.cross_validate(_train(wide), len(names), "logistic_regression")
+
+
+def compare_models(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    return models.compare_models(_train(wide), len(names))
+
+
+def grid_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    return models.grid_search(_train(wide), len(names))[0]
+
+
+def _final_model(spark: SparkSession, table_dir: str):
+    wide, names = _model_inputs(spark, table_dir)
+    _, best = models.grid_search(_train(wide), len(names))
+    return wide, names, models.fit(_train(wide), len(names), "logistic_regression", best)
+
+
+def fit_and_score(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, _, model = _final_model(spark, table_dir)
+    scored = models.score(model, wide.where(F.col("split") == "test"))
+    return scored.select("userId", "sessionId", "churn", "probability_1", F.col("prediction").cast("int"))
+
+
+def feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
+    _, names, model = _final_model(spark, table_dir)
+    return models.coefficients(model, names)
+
+
+def churn_probability(spark: SparkSession, table_dir: str) -> DataFrame:
+    wide, names = _model_inputs(spark, table_dir)
+    model = models.fit(_train(wide), len(names), "logistic_regression")
+    return models.score(model, wide.where(F.col("split") == "test")).select("userId", "sessionId", "probability_1")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
 from churnwise.sources.log import read_table
-from churnwise.plans import labelled_sessions, retention, validation
-from churnwise.sources.tables import materialize, read_latest, shared_dir, write_version
+from churnwise.plans import ingest, labelled_sessions, retention, validation
+from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, write_version
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -444,3 +444,17 @@ def churn_probability(spark: SparkSession, table_dir: str) -> DataFrame:
     wide, names = _model_inputs(spark, table_dir)
     model = models.fit(_train(wide), len(names), "logistic_regression")
     return models.score(model, wide.where(F.col("split") == "test")).select("userId", "sessionId", "probability_1")
+
+
+# --- the JSON feed -----------------------------------------------------------------
+
+
+def _ingest_paths(spark: SparkSession, table_dir: str) -> tuple[str, str]:
+    root = output_dir(spark, table_dir, "feed_ingest")
+    return f"{root}/appended_actions", f"{root}/quarantine"
+
+
+def event_feed_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    log_path, quarantine_path = _ingest_paths(spark, table_dir)
+    ingest.ingest(_feed(spark, table_dir), _log(spark, table_dir), log_path, quarantine_path)
+    return read_batches(spark, log_path, ingest.ACTION_SCHEMA)

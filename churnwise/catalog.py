@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
-from churnwise.sources.log import read_table
+from churnwise.sources.log import read_table, table_path
+from churnwise.streaming import alerts, feed_stream, session_stream
 from churnwise.plans import ingest, labelled_sessions, retention, validation
 from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, write_version
 
@@ -458,3 +459,32 @@ def event_feed_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
     ingest.ingest(_feed(spark, table_dir), _log(spark, table_dir), log_path, quarantine_path)
     return read_batches(spark, log_path, ingest.ACTION_SCHEMA)
+
+
+def event_feed_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = output_dir(spark, table_dir, "feed_stream")
+    log_path, quarantine_path = f"{root}/appended_actions", f"{root}/quarantine"
+    query = feed_stream.feed_stream(
+        spark, table_path(table_dir, "event_lines"), _log(spark, table_dir), log_path, quarantine_path,
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_batches(spark, log_path, ingest.ACTION_SCHEMA)
+
+
+def streaming_session_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = output_dir(spark, table_dir, "session_stream")
+    query = session_stream.session_stream(
+        spark, table_path(table_dir, "listen_events"), f"{root}/sessions", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return session_stream.current_sessions(spark, f"{root}/sessions")
+
+
+def streaming_cancellation_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = output_dir(spark, table_dir, "cancellation_alerts")
+    query = alerts.alert_stream(
+        spark, table_path(table_dir, "event_lines"), f"{root}/state", f"{root}/alerts", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return alerts.current_cancellations(spark, f"{root}/state")

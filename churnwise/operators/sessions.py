@@ -274,12 +274,18 @@ def add_normalized_length(t: DataFrame) -> DataFrame:
     return t.withColumn("normalized_length", F.coalesce(ratio, F.lit(0.0)))
 
 
+def unimputed_feature_frame(sessions: DataFrame) -> DataFrame:
+    """All session features with interval statistics still missing where an
+    account has no gap, plus the internal ``_day`` and ``_pos`` keys."""
+    t = materialize(user_timeline(add_tenure(add_timestamps(sessions))), "timeline")
+    return add_normalized_length(add_deviation(add_interval_stats(t)))
+
+
 def session_feature_frame(sessions: DataFrame) -> DataFrame:
     """All session features, plus the internal ``_day`` and ``_pos`` keys that
     label and split jobs reuse. ``sessions`` is the output of
     ``sessions_from_log`` (or ``rollup_sessions``)."""
-    t = materialize(user_timeline(add_tenure(add_timestamps(sessions))), "timeline")
-    t = add_normalized_length(add_deviation(add_interval_stats(t)))
+    t = unimputed_feature_frame(sessions)
     return impute_intervals(t, global_mean_value(t))
 
 

@@ -38,3 +38,17 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(table_dir, name))
+
+
+def source(reader, path: str):
+    """Streaming Parquet source over a folder of files, or over one file.
+
+    A file stream source watches folders; a single file is given as a glob
+    that matches exactly that file, so its folder is watched for it alone.
+    """
+    import os
+
+    if path.endswith(".parquet") and not path.endswith("/"):
+        folder, name = os.path.split(path)
+        return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(path)

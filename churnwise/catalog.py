@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
 from churnwise.sources.log import read_table, table_path
 from churnwise.streaming import alerts, feed_stream, session_stream
-from churnwise.plans import ingest, labelled_sessions, retention, validation
+from churnwise.plans import ingest, labelled_sessions, retention, scoring, study, upsert, validation
+from churnwise.sources.schema import LOG_COLUMNS
 from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, write_version
 
 
@@ -488,3 +489,27 @@ def streaming_cancellation_alerts(spark: SparkSession, table_dir: str) -> DataFr
     )
     query.awaitTermination()
     return alerts.current_cancellations(spark, f"{root}/state")
+
+
+def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
+    log = _log(spark, table_dir)
+    log_path, quarantine_path = _ingest_paths(spark, table_dir)
+    ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
+    new_actions = read_batches(spark, log_path, ingest.ACTION_SCHEMA)
+    table = output_dir(spark, table_dir, "labelled_sessions_live")
+    return upsert.upsert_labelled_sessions(
+        spark, ingest.full_log(log, log_path), new_actions.select(*LOG_COLUMNS), table, base_log=log
+    )
+
+
+def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
+    log = _log(spark, table_dir)
+    log_path, quarantine_path = _ingest_paths(spark, table_dir)
+    ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
+    return scoring.score_active_accounts(log, ingest.full_log(log, log_path))
+
+
+def churn_model_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = output_dir(spark, table_dir, "churn_study")
+    write_version(study.run_study(_log(spark, table_dir)), path)
+    return read_latest(spark, path)

@@ -11,6 +11,7 @@ Evaluation reuses the exact metrics of ``metrics`` on the predictions.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -164,11 +165,12 @@ def compare_models(wide: DataFrame, n_slots: int, kinds: list[str] = MODEL_KINDS
 
 
 def grid_search(
-    wide: DataFrame, n_slots: int, grid: list[Setting] | None = None, folds: int = 3
+    wide: DataFrame, n_slots: int, grid: list[Setting] | None = None, folds: int = 3, parallelism: int = 4
 ) -> tuple[DataFrame, Setting]:
     """Mean cross-validated AUC of every setting; the highest wins, the
     earliest setting on a tie. Each fold's feature stages are fitted once and
-    shared by all settings of that fold."""
+    shared by all settings of that fold, whose fits run ``parallelism`` at a
+    time (each fit is itself a distributed job)."""
     grid = grid if grid is not None else tuning_grid()
     spark = wide.sparkSession
     # Exact area (no binning) from MLlib's distributed sort of the scores.
@@ -181,11 +183,16 @@ def grid_search(
         train_f = features.transform(train).select("features", LABEL).persist()
         valid_f = features.transform(valid).select("features", LABEL).persist()
         both_classes = valid_f.select(LABEL).distinct().count() == 2
-        for j, setting in enumerate(grid):
+
+        def run(setting: Setting, train_f=train_f, valid_f=valid_f) -> float | None:
             model = classifier("logistic_regression", setting).fit(train_f)
-            if both_classes:
-                sums[j] += auc_of.evaluate(model.transform(valid_f))
-                counted[j] += 1
+            return auc_of.evaluate(model.transform(valid_f)) if both_classes else None
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for j, auc in enumerate(pool.map(run, grid)):
+                if auc is not None:
+                    sums[j] += auc
+                    counted[j] += 1
         train_f.unpersist()
         valid_f.unpersist()
     means = [s / c if c else None for s, c in zip(sums, counted)]

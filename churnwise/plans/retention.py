@@ -70,11 +70,14 @@ def offer_report(
     offer: float = economics.OFFER,
     months: int = economics.MONTHS,
     annual_rate: float = economics.ANNUAL_RATE,
-) -> tuple[DataFrame, Observation, Observation]:
+    observe: bool = True,
+) -> tuple[DataFrame, Observation | None, Observation | None]:
     """Per (model version, recall target): threshold, counts, metrics and money.
 
     A version without positive or without negative rows gets a null threshold
-    and nothing predicted positive.
+    and nothing predicted positive. With ``observe`` the row counts before and
+    after thresholding are gathered by the action that computes the report;
+    leave it off when the report becomes part of a larger plan.
     """
     rows = materialize(metrics.labelled_scores(scores), "eval_rows")
     curve = materialize(metrics.score_curve(rows), "curve")
@@ -85,10 +88,13 @@ def offer_report(
         "target",
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("threshold")).alias("threshold"),
     )
-    before, after = Observation("rows_before"), Observation("rows_after")
-    observed_rows = rows.observe(before, F.count(F.lit(1)).alias("rows"))
-    counts = metrics.confusion_at(observed_rows, materialize(thresholds, "thresholds"))
-    counts = counts.observe(after, F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("rows"))
+    before = after = None
+    if observe:
+        before, after = Observation("rows_before"), Observation("rows_after")
+        rows = rows.observe(before, F.count(F.lit(1)).alias("rows"))
+    counts = metrics.confusion_at(rows, materialize(thresholds, "thresholds"))
+    if observe:
+        counts = counts.observe(after, F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("rows"))
     out = metrics.positive_class_metrics(counts)
     out = economics.short_term_benefit(out, price, offer)
     out = economics.lifetime_benefit(out, price, offer, months, annual_rate)

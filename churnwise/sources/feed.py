@@ -118,3 +118,18 @@ new_actions AS (
 
 EVENT_FEED_INGEST_SQL = f"{FEED_PARSE_CTES}\nSELECT * FROM new_actions"
 FEED_QUARANTINE_SQL = f"{FEED_PARSE_CTES}\nSELECT msgOffset, reason FROM checked WHERE reason IS NOT NULL"
+
+
+def _upsert_sql() -> str:
+    from churnwise.operators.labels import LABELLED_SESSION_BUILD_SQL
+
+    columns = ", ".join(n for n, _ in LOG_FIELDS)
+    body = LABELLED_SESSION_BUILD_SQL.replace("FROM listen_events", "FROM all_events").split("WITH", 1)[1]
+    return (
+        f"{FEED_PARSE_CTES},\n"
+        f"all_events AS (SELECT {columns} FROM listen_events UNION ALL SELECT {columns} FROM new_actions),\n"
+        f"{body}"
+    )
+
+
+SESSION_FEATURE_UPSERT_SQL = _upsert_sql()

@@ -4,6 +4,8 @@ import pytest
 
 from churnwise import catalog
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, sampling, sessions
+from churnwise.sources import feed
+from churnwise.streaming import alerts
 
 from compare import assert_same, duck
 from conftest import table_dir
@@ -60,6 +62,11 @@ CASES = {
     "revenue_scenarios": economics.REVENUE_SCENARIOS_SQL,
     "retention_target_list": metrics.RETENTION_TARGET_LIST_SQL,
     "retention_offer_report": economics.RETENTION_OFFER_REPORT_SQL,
+    "event_feed_ingest": feed.EVENT_FEED_INGEST_SQL,
+    "event_feed_stream": feed.EVENT_FEED_INGEST_SQL,
+    "session_feature_upsert": feed.SESSION_FEATURE_UPSERT_SQL,
+    "streaming_session_rollup": sessions.SESSION_ROLLUP_SQL,
+    "streaming_cancellation_alerts": alerts.STREAMING_CANCELLATION_ALERTS_SQL,
 }
 
 

@@ -46,8 +46,9 @@ def _sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Sessions of paying accounts, written once so later branches start here."""
-    return materialize(_sessions(spark, table_dir), "sessions")
+    """Sessions of paying accounts; the roll-up is written once inside, so later
+    branches start from it."""
+    return _sessions(spark, table_dir)
 
 
 def _features(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -142,16 +142,19 @@ def sessions_from_log(events: DataFrame) -> DataFrame:
 
     Equal to ``rollup_sessions(clean_events(events))``: duplicates are removed on
     all 18 columns, the rows are cleaned, and only sessions of accounts with a
-    paid, registered action are kept. The paid test is made per session and
-    the semi join runs on sessions, not on actions.
+    paid, registered action are kept. The roll-up of every session is written
+    once (with a per-session paid flag) before the paid accounts are picked, so
+    the optimizer cannot push that semi join back onto the raw actions, which
+    would scan and shuffle the log a second time.
     """
     by_session = events.repartition("userId", "sessionId")
     prepared = prepare_actions(distinct_actions(by_session)).where(F.col("userId").isNotNull())
-    sessions = prepared.groupBy("userId", "sessionId").agg(
+    rolled = prepared.groupBy("userId", "sessionId").agg(
         *rollup_aggregates(), F.max((F.col("level") == "paid").cast("int")).alias("_paid")
     )
-    paid = sessions.where(F.col("_paid") == 1).select("userId").distinct()
-    return sessions.join(paid, "userId", "left_semi").drop("_paid")
+    every = materialize(rolled, "all_sessions")
+    paid = every.where(F.col("_paid") == 1).select("userId").distinct()
+    return every.join(paid, "userId", "left_semi").drop("_paid")
 
 
 def activity_matrix(sessions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ LABELLED_COLUMNS = [c for c in sessions.SESSION_FEATURE_COLUMNS if c != labels.C
 
 def labelled_frame(events: DataFrame, direction: str = "before", horizon: int = 3) -> DataFrame:
     """Session features with the churn label; keeps the internal timeline keys."""
-    features = sessions.session_feature_frame(materialize(sessions.sessions_from_log(events), "sessions"))
+    features = sessions.session_feature_frame(sessions.sessions_from_log(events))
     return labels.churn_labels(features, direction, horizon)
 
 

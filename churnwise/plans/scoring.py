@@ -19,7 +19,7 @@ from churnwise.sources.tables import materialize
 def latest_active_sessions(full_log: DataFrame) -> DataFrame:
     """Each account's last session in timeline order, when that session is on
     the paid tier and holds no cancellation."""
-    frame = sessions.session_feature_frame(materialize(sessions.sessions_from_log(full_log), "sessions"))
+    frame = sessions.session_feature_frame(sessions.sessions_from_log(full_log))
     last = frame.where(F.col("_pos") == F.col("total_sessions"))
     return last.where((F.col("level") == "paid") & (F.col(labels.CHURN_COUNT) == 0))
 

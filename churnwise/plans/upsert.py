@@ -39,7 +39,7 @@ def upsert_labelled_sessions(
     current = read_latest(spark, table_path)
     affected = materialize(_accounts(new_actions), "affected_accounts")
     affected_rows = full_log.join(affected, "userId", "left_semi")
-    fresh = sessions.unimputed_feature_frame(materialize(sessions.sessions_from_log(affected_rows), "sessions"))
+    fresh = sessions.unimputed_feature_frame(sessions.sessions_from_log(affected_rows))
     fresh = materialize(labels.churn_labels(fresh, "before"), "fresh_sessions")
     unchanged = current.join(affected, "userId", "left_anti")
 

@@ -22,16 +22,24 @@ from churnwise.sources.schema import LOG_COLUMNS
 from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, write_version
 
 
+def _utc(spark: SparkSession) -> SparkSession:
+    """All times here are UTC. The computations do not depend on the session
+    time zone, but timestamps are shown and collected in it, so the jobs pin it
+    to UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "listen_events")
+    return read_table(_utc(spark), table_dir, "listen_events")
 
 
 def _feed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "event_lines")
+    return read_table(_utc(spark), table_dir, "event_lines")
 
 
 def _scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "scored_sessions")
+    return read_table(_utc(spark), table_dir, "scored_sessions")
 
 
 def output_dir(spark: SparkSession, table_dir: str, job: str) -> str:
@@ -348,8 +356,7 @@ def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def event_log_validation(spark: SparkSession, table_dir: str) -> DataFrame:
-    root = output_dir(spark, table_dir, "event_log_validation")
-    tagged = validation.validate_log(_log(spark, table_dir), f"{root}/clean_log", f"{root}/quarantine")
+    tagged = validation.validate_log(_log(spark, table_dir), output_dir(spark, table_dir, "event_log_validation"))
     return tagged.select("ts", "userId", "sessionId", "itemInSession", "page", "reason")
 
 
@@ -359,7 +366,11 @@ def labelled_session_build(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, table_dir: str, threshold: float = 0.5) -> DataFrame:
-    decided, _, _ = retention.apply_threshold(_scores(spark, table_dir), threshold)
+    scores = _scores(spark, table_dir)
+    path = output_dir(spark, table_dir, "churn_decisions")
+    write_version(retention.apply_threshold(scores, threshold), path)
+    decided = read_latest(spark, path)
+    retention.log_counts(scores.count(), decided.count(), "churn decisions")
     return decided
 
 

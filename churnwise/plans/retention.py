@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators import economics, metrics
@@ -43,16 +43,9 @@ def recall_thresholds(curve: DataFrame, targets: list[float] = metrics.RECALL_TA
     return metrics.threshold_for_recall(metrics.roc_points(curve), targets)
 
 
-def apply_threshold(scores: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, Observation, Observation]:
-    """Every scored row with ``prediction`` = 1 when probability_1 >= threshold.
-
-    Returns the rows and two observations that hold the row counts before and
-    after thresholding once an action has run; they are gathered by that same
-    action, with no extra pass over the data.
-    """
-    before, after = Observation("rows_before"), Observation("rows_after")
-    observed = scores.observe(before, F.count(F.lit(1)).alias("rows"))
-    decided = observed.select(
+def apply_threshold(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Every scored row with ``prediction`` = 1 when probability_1 >= threshold."""
+    return scores.select(
         "sessionId",
         "userId",
         "modelVersion",
@@ -60,7 +53,6 @@ def apply_threshold(scores: DataFrame, threshold: float = 0.5) -> tuple[DataFram
         "churn",
         (F.col("probability_1") >= F.lit(threshold)).cast("int").alias("prediction"),
     )
-    return decided.observe(after, F.count(F.lit(1)).alias("rows")), before, after
 
 
 def offer_report(
@@ -70,14 +62,14 @@ def offer_report(
     offer: float = economics.OFFER,
     months: int = economics.MONTHS,
     annual_rate: float = economics.ANNUAL_RATE,
-    observe: bool = True,
-) -> tuple[DataFrame, Observation | None, Observation | None]:
+) -> tuple[DataFrame, int, int]:
     """Per (model version, recall target): threshold, counts, metrics and money.
 
     A version without positive or without negative rows gets a null threshold
-    and nothing predicted positive. With ``observe`` the row counts before and
-    after thresholding are gathered by the action that computes the report;
-    leave it off when the report becomes part of a larger plan.
+    and nothing predicted positive. Also returns the number of evaluated rows
+    before thresholding and the number of row decisions after it (one per row
+    and target); both come from the written evaluation rows and the small
+    count table, not from another pass over the scores.
     """
     rows = materialize(metrics.labelled_scores(scores), "eval_rows")
     curve = materialize(metrics.score_curve(rows), "curve")
@@ -88,18 +80,14 @@ def offer_report(
         "target",
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("threshold")).alias("threshold"),
     )
-    before = after = None
-    if observe:
-        before, after = Observation("rows_before"), Observation("rows_after")
-        rows = rows.observe(before, F.count(F.lit(1)).alias("rows"))
-    counts = metrics.confusion_at(rows, materialize(thresholds, "thresholds"))
-    if observe:
-        counts = counts.observe(after, F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("rows"))
+    counts = materialize(metrics.confusion_at(rows, materialize(thresholds, "thresholds")), "threshold_counts")
+    before = rows.count()
+    after = counts.agg(F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))).first()[0] or 0
     out = metrics.positive_class_metrics(counts)
     out = economics.short_term_benefit(out, price, offer)
     out = economics.lifetime_benefit(out, price, offer, months, annual_rate)
     out = economics.revenue_scenarios(out, price, offer)
-    return out.select(*REPORT_COLUMNS), before, after
+    return out.select(*REPORT_COLUMNS), before, int(after)
 
 
 def offer_list(
@@ -127,5 +115,5 @@ def offer_list(
     return chosen.where(F.col("probability_1") >= F.lit(threshold))
 
 
-def log_counts(before: Observation, after: Observation, what: str) -> None:
-    log.info("%s: %s rows before thresholding, %s after", what, before.get.get("rows"), after.get.get("rows"))
+def log_counts(before: int, after: int, what: str) -> None:
+    log.info("%s: %s rows before thresholding, %s after", what, before, after)

@@ -65,7 +65,7 @@ def run_study(events: DataFrame) -> DataFrame:
     top = models.coefficients(model, names).where(F.col("rank") <= 10)
     parts.append(top.select(F.lit("coefficients").alias("section"), "name", F.col("coefficient").alias("value")))
 
-    report, _, _ = retention.offer_report(scored.drop("prediction"), observe=False)
+    report, _, _ = retention.offer_report(scored.drop("prediction"))
     parts.append(_long(report, F.concat(F.lit("recall_"), F.col("target").cast("string")),
                        ["threshold", "tp", "fp", "tn", "fn", "precision", "recall", "f1", "short_term_benefit",
                         "lifetime_benefit", "offer_spend", "revenue_with_offers", "revenue_without_offers"]))

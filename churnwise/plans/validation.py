@@ -1,20 +1,33 @@
-"""Check the raw log and split it into a clean log and a quarantine."""
+"""Check the raw log and split it into a clean log and a quarantine.
+
+Every action is tagged with the first rule it breaks. The tagged log is
+written once, as one committed version partitioned into ``part=clean`` (valid
+actions, the clean log) and ``part=quarantine`` (failing actions with their
+reason); readers of either table prune to their partition, so the log is
+validated and written in a single pass.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators.cleaning import validate_events
 from churnwise.sources.schema import LOG_COLUMNS
-from churnwise.sources.tables import materialize, write_version
+from churnwise.sources.tables import read_latest, write_version
+
+
+def validate_log(events: DataFrame, table_path: str) -> DataFrame:
+    """Write the tagged log and return it, read back from the written version."""
+    tagged = validate_events(events)
+    part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    write_version(tagged.withColumn("part", part), table_path, partition_by=["part"])
+    return read_latest(events.sparkSession, table_path)
+
+
+def clean_log(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_latest(spark, table_path).where(F.col("part") == "clean").select(*LOG_COLUMNS)
 
 
-def validate_log(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Tag every action with its first broken rule, write valid actions to the
-    clean log and failing ones (with their reason) to the quarantine, and return
-    the tagged actions. The tags are computed once and both tables read them."""
-    tagged = materialize(validate_events(events), "validated")
-    write_version(tagged.where(F.col("reason").isNull()).select(*LOG_COLUMNS), clean_path)
-    write_version(tagged.where(F.col("reason").isNotNull()), quarantine_path)
-    return tagged
+def quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_latest(spark, table_path).where(F.col("part") == "quarantine").select(*LOG_COLUMNS, "reason")

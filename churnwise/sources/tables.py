@@ -66,10 +66,13 @@ def _new_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``."""
     target = f"{path.rstrip('/')}/version={_new_id()}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 

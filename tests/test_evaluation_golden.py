@@ -80,7 +80,7 @@ def test_threshold_table_and_offer_value(scores):
         assert r["revenue_with_offers"] == pytest.approx(revenue)
         assert r["revenue_without_offers"] == pytest.approx(5085)
     assert [t for t, r in got.items() if r["best"]] == [0.6]
-    assert before.get["rows"] == 353 and after.get["rows"] == 5 * 353
+    assert before == 353 and after == 5 * 353
 
 
 def test_roc_curve_is_monotone_and_keeps_ends(rows):

@@ -24,44 +24,59 @@ INTEGER_KEYS = ["sessionId", "itemInSession", "status"]
 STRING_KEYS = ["page", "userId"]
 
 
-def _get(key: str, type_name: str) -> Column:
-    return F.try_variant_get(F.col("_v"), f"$.{key}", type_name)
+def _key(name: str) -> str:
+    return f"_k_{name}"
 
 
-def _json_type(key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{key}", "variant"))
+def _json_type(name: str) -> Column:
+    return F.schema_of_variant(F.col(_key(name)))
 
 
-def _is(key: str, json_type: str) -> Column:
-    return F.coalesce(_json_type(key) == json_type, F.lit(False))
+def _is(name: str, json_type: str) -> Column:
+    return F.coalesce(_json_type(name) == json_type, F.lit(False))
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
+def _as(name: str, type_name: str) -> Column:
+    return F.try_variant_get(F.col(_key(name)), "$", type_name)
+
+
+def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Feed lines to (msgOffset, receivedAt, line, reason, <18 log columns>).
 
     ``reason`` is null for a valid line; the log columns are null for invalid
-    ones. Text values are kept exactly as sent.
+    ones. Text values are kept exactly as sent. Parsing is the CPU-heavy part,
+    so the lines are first spread over ``partitions`` tasks (by default the
+    cluster's parallelism) by offset; each key is extracted once per line.
     """
+    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    spread = lines.repartition(n, "msgOffset")
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    parsed = lines.select("msgOffset", "receivedAt", "line", F.try_parse_json(text).alias("_v"))
-    ts_digits = _is("ts", "STRING") & F.coalesce(_get("ts", "string").rlike("^[0-9]+$"), F.lit(False))
+    parsed = spread.select("msgOffset", "receivedAt", "line", F.try_parse_json(text).alias("_v"))
+    keyed = parsed.select(
+        "msgOffset",
+        "receivedAt",
+        "line",
+        F.schema_of_variant(F.col("_v")).alias("_shape"),
+        *[F.try_variant_get(F.col("_v"), f"$.{name}", "variant").alias(_key(name)) for name, _ in LOG_FIELDS],
+    )
+    ts_digits = _is("ts", "STRING") & F.coalesce(_as("ts", "string").rlike("^[0-9]+$"), F.lit(False))
     ok = _is("ts", "BIGINT") | ts_digits
     for key in INTEGER_KEYS:
         ok = ok & _is(key, "BIGINT")
     for key in STRING_KEYS:
         ok = ok & _is(key, "STRING")
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False))
+    is_object = F.coalesce(F.col("_shape").startswith("OBJECT<"), F.lit(False))
     reason = F.when(~is_object, "malformed").when(~ok, "schema")
     values = []
     for name, dtype in LOG_FIELDS:
         if name == "ts":
-            value = F.when(_is("ts", "STRING"), _get("ts", "string").cast("long")).otherwise(_get("ts", "long"))
+            value = F.when(_is("ts", "STRING"), _as("ts", "string").cast("long")).otherwise(_as("ts", "long"))
         elif isinstance(dtype, T.StringType):
-            value = _get(name, "string")
+            value = _as(name, "string")
         else:
-            value = _get(name, dtype.simpleString())
+            value = _as(name, dtype.simpleString())
         values.append(F.when(reason.isNull(), value).alias(name))
-    return parsed.select("msgOffset", "receivedAt", "line", reason.alias("reason"), *values)
+    return keyed.select("msgOffset", "receivedAt", "line", reason.alias("reason"), *values)
 
 
 # ---------------------------------------------------------------------------

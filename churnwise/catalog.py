@@ -19,7 +19,7 @@ from churnwise.sources.log import read_table, table_path
 from churnwise.streaming import alerts, feed_stream, session_stream
 from churnwise.plans import ingest, labelled_sessions, retention, scoring, study, upsert, validation
 from churnwise.sources.schema import LOG_COLUMNS
-from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, write_version
+from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, staging, write_version
 
 
 def _utc(spark: SparkSession) -> SparkSession:
@@ -362,7 +362,8 @@ def event_log_validation(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def labelled_session_build(spark: SparkSession, table_dir: str) -> DataFrame:
     path = output_dir(spark, table_dir, "labelled_sessions")
-    return labelled_sessions.write_labelled_sessions(spark, _log(spark, table_dir), path)
+    with staging():
+        return labelled_sessions.write_labelled_sessions(spark, _log(spark, table_dir), path)
 
 
 def apply_threshold(spark: SparkSession, table_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -375,9 +376,10 @@ def apply_threshold(spark: SparkSession, table_dir: str, threshold: float = 0.5)
 
 
 def retention_offer_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    report, before, after = retention.offer_report(_scores(spark, table_dir))
     path = output_dir(spark, table_dir, "retention_offer_report")
-    write_version(report, path)
+    with staging():
+        report, before, after = retention.offer_report(_scores(spark, table_dir))
+        write_version(report, path)
     retention.log_counts(before, after, "retention offer report")
     return read_latest(spark, path)
 
@@ -470,7 +472,8 @@ def _ingest_paths(spark: SparkSession, table_dir: str) -> tuple[str, str]:
 
 def event_feed_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
-    ingest.ingest(_feed(spark, table_dir), _log(spark, table_dir), log_path, quarantine_path)
+    with staging():
+        ingest.ingest(_feed(spark, table_dir), _log(spark, table_dir), log_path, quarantine_path)
     return read_batches(spark, log_path, ingest.ACTION_SCHEMA)
 
 
@@ -509,9 +512,10 @@ def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
     new_actions = read_batches(spark, log_path, ingest.ACTION_SCHEMA)
     table = output_dir(spark, table_dir, "labelled_sessions_live")
-    return upsert.upsert_labelled_sessions(
-        spark, ingest.full_log(log, log_path), new_actions.select(*LOG_COLUMNS), table, base_log=log
-    )
+    with staging():
+        return upsert.upsert_labelled_sessions(
+            spark, ingest.full_log(log, log_path), new_actions.select(*LOG_COLUMNS), table, base_log=log
+        )
 
 
 def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -523,5 +527,6 @@ def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def churn_model_run(spark: SparkSession, table_dir: str) -> DataFrame:
     path = output_dir(spark, table_dir, "churn_study")
-    write_version(study.run_study(_log(spark, table_dir)), path)
+    with staging():
+        write_version(study.run_study(_log(spark, table_dir)), path)
     return read_latest(spark, path)

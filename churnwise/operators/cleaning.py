@@ -74,8 +74,14 @@ def ever_paid_cohort(events: DataFrame) -> DataFrame:
 
 
 def distinct_actions(events: DataFrame) -> DataFrame:
-    """Rows identical in all 18 log columns count once."""
-    return events.dropDuplicates(LOG_COLUMNS)
+    """Rows identical in all 18 log columns count once.
+
+    Redelivered copies are rare, so a map-side partial deduplication would
+    hash nearly every row for nothing. Copies share their (userId, sessionId),
+    so the log is hash-partitioned on those two columns and deduplicated after
+    the exchange; later session work reuses the same partitioning.
+    """
+    return events.repartition("userId", "sessionId").dropDuplicates(LOG_COLUMNS)
 
 
 def prepare_actions(events: DataFrame) -> DataFrame:
@@ -111,10 +117,11 @@ def validate_events(events: DataFrame) -> DataFrame:
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct action with its number of stored copies.
 
-    Grouping on all columns gets a map-side partial count, so redelivered
-    copies collapse before the shuffle.
+    Copies share their (userId, sessionId), so the log is hash-partitioned on
+    those and counted after the exchange, as in ``distinct_actions``.
     """
-    return events.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    by_session = events.repartition("userId", "sessionId")
+    return by_session.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def page_vocabulary(clean: DataFrame) -> DataFrame:

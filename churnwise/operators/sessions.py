@@ -137,6 +137,15 @@ def rollup_sessions(clean: DataFrame) -> DataFrame:
     return clean.groupBy("userId", "sessionId").agg(*rollup_aggregates())
 
 
+def rolled_sessions(events: DataFrame) -> DataFrame:
+    """Every session's roll-up with a ``_paid`` flag (1 when the session has a
+    registered paid action). Deduplication and roll-up share one exchange."""
+    prepared = prepare_actions(distinct_actions(events)).where(F.col("userId").isNotNull())
+    return prepared.groupBy("userId", "sessionId").agg(
+        *rollup_aggregates(), F.max((F.col("level") == "paid").cast("int")).alias("_paid")
+    )
+
+
 def sessions_from_log(events: DataFrame) -> DataFrame:
     """Raw log to the session table of paying accounts, in one shuffle of the log.
 
@@ -147,12 +156,7 @@ def sessions_from_log(events: DataFrame) -> DataFrame:
     the optimizer cannot push that semi join back onto the raw actions, which
     would scan and shuffle the log a second time.
     """
-    by_session = events.repartition("userId", "sessionId")
-    prepared = prepare_actions(distinct_actions(by_session)).where(F.col("userId").isNotNull())
-    rolled = prepared.groupBy("userId", "sessionId").agg(
-        *rollup_aggregates(), F.max((F.col("level") == "paid").cast("int")).alias("_paid")
-    )
-    every = materialize(rolled, "all_sessions")
+    every = materialize(rolled_sessions(events), "all_sessions")
     paid = every.where(F.col("_paid") == 1).select("userId").distinct()
     return every.join(paid, "userId", "left_semi").drop("_paid")
 

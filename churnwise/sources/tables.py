@@ -12,14 +12,19 @@ folder of committed versions instead:
 * ``append_batch`` / ``read_batches`` do the same for append-only tables: each
   batch is its own committed folder, written at most once per batch id.
 
-Nothing here deletes files; old versions stay until an operator removes them.
+Old versions stay until an operator removes them. The only files removed here
+are stage folders that ``materialize`` wrote inside a ``staging()`` block of the
+same run, once that block is done.
 """
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -117,6 +122,26 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(*[f"{root}/{b}" for b in batches])
 
 
+_REGISTRY = threading.local()
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Remove the stage folders written by ``materialize`` inside the block when
+    it ends. Use it around jobs whose result is read back from a committed
+    table, so nothing returned still depends on the stages."""
+    outer = getattr(_REGISTRY, "made", None)
+    _REGISTRY.made = []
+    try:
+        yield
+    finally:
+        made, _REGISTRY.made = _REGISTRY.made, outer
+        for spark, path in made:
+            fs, hpath = _fs(spark, path)
+            if fs.exists(hpath):
+                fs.delete(hpath, True)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
@@ -128,4 +153,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     target = f"{shared_dir(spark)}/churnwise/stage/{label}-{_new_id()}"
     df.write.parquet(target)
+    made = getattr(_REGISTRY, "made", None)
+    if made is not None:
+        made.append((spark, target))
     return spark.read.parquet(target)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.plans.ingest import ingest
 from churnwise.sources.log import source
 from churnwise.sources.schema import FEED_SCHEMA
+from churnwise.sources.tables import staging
 
 
 def feed_stream(
@@ -31,7 +32,8 @@ def feed_stream(
     lines = source(reader, feed_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest(batch, log, log_path, quarantine_path, batch_id=str(batch_id))
+        with staging():
+            ingest(batch, log, log_path, quarantine_path, batch_id=str(batch_id))
 
     return (
         lines.writeStream.foreachBatch(each_batch)

@@ -101,3 +101,12 @@ def test_plans_have_no_python_udf(spark, name):
     df = getattr(catalog, name)(spark, table_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_raw_log_crosses_one_exchange_before_the_session_rollup(spark):
+    from churnwise.operators import sessions
+
+    log = read_table(spark, table_dir("sf0.001"), "listen_events")
+    plan = sessions.rolled_sessions(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Scan parquet") == 1

@@ -281,19 +281,27 @@ def add_normalized_length(t: DataFrame) -> DataFrame:
     return t.withColumn("normalized_length", F.coalesce(ratio, F.lit(0.0)))
 
 
+def _written_timeline(sessions: DataFrame) -> DataFrame:
+    return materialize(user_timeline(add_tenure(add_timestamps(sessions))), "timeline")
+
+
+def _account_features(timeline: DataFrame) -> DataFrame:
+    return add_normalized_length(add_deviation(add_interval_stats(timeline)))
+
+
 def unimputed_feature_frame(sessions: DataFrame) -> DataFrame:
     """All session features with interval statistics still missing where an
     account has no gap, plus the internal ``_day`` and ``_pos`` keys."""
-    t = materialize(user_timeline(add_tenure(add_timestamps(sessions))), "timeline")
-    return add_normalized_length(add_deviation(add_interval_stats(t)))
+    return _account_features(_written_timeline(sessions))
 
 
 def session_feature_frame(sessions: DataFrame) -> DataFrame:
     """All session features, plus the internal ``_day`` and ``_pos`` keys that
     label and split jobs reuse. ``sessions`` is the output of
-    ``sessions_from_log`` (or ``rollup_sessions``)."""
-    t = unimputed_feature_frame(sessions)
-    return impute_intervals(t, global_mean_value(t))
+    ``sessions_from_log`` (or ``rollup_sessions``). The global mean gap is read
+    from the written timeline, which already holds every gap."""
+    timeline = _written_timeline(sessions)
+    return impute_intervals(_account_features(timeline), global_mean_value(timeline))
 
 
 def session_features(sessions: DataFrame) -> DataFrame:

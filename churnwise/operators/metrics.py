@@ -68,14 +68,16 @@ def score_curve(rows: DataFrame, group: str = GROUP) -> DataFrame:
 def roc_auc(curve: DataFrame, group: str = GROUP) -> DataFrame:
     """Exact area under the ROC curve per group: the chance that a positive
     scores above a negative, ties counting one half. Null without both classes."""
+    # Positives at this score outrank every lower-scored negative and tie with
+    # the negatives at this score: a count per distinct score, no pairing.
     below = F.col("N") - F.col("fp")
-    pairs = F.col("pos").cast("double") * (below.cast("double") + 0.5 * F.col("neg").cast("double"))
+    wins = F.col("pos").cast("double") * (below.cast("double") + 0.5 * F.col("neg").cast("double"))
     agg = curve.groupBy(group).agg(
-        F.sum(pairs).alias("_pairs"), F.first("P").alias("positives"), F.first("N").alias("negatives")
+        F.sum(wins).alias("_wins"), F.first("P").alias("positives"), F.first("N").alias("negatives")
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
-        F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
+        F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
     )
     return agg.select(group, auc.alias("auc"), F.col("positives").cast("long"), F.col("negatives").cast("long"))
 
@@ -526,11 +528,14 @@ shared_keys AS (
   HAVING count(DISTINCT modelVersion) = (SELECT count(DISTINCT modelVersion) FROM rows)
 ),
 shared AS (SELECT * FROM rows WHERE sessionId IN (SELECT sessionId FROM shared_keys)),
-pairs AS (
-  SELECT p.modelVersion,
-    sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS wins
-  FROM shared p JOIN shared n ON p.modelVersion = n.modelVersion AND p.label = 1 AND n.label = 0
-  GROUP BY p.modelVersion
+ranked AS (
+  SELECT modelVersion, label,
+    rank() OVER (PARTITION BY modelVersion ORDER BY score)
+      + (count(*) OVER (PARTITION BY modelVersion, score) - 1) / 2.0 AS avg_rank
+  FROM shared
+),
+rank_sums AS (
+  SELECT modelVersion, sum(avg_rank) FILTER (WHERE label = 1) AS positive_ranks FROM ranked GROUP BY modelVersion
 ),
 stats AS (
   SELECT modelVersion, count(*) AS sessions,
@@ -542,12 +547,12 @@ stats AS (
   FROM shared GROUP BY modelVersion
 ),
 cls AS (
-  SELECT s.*, CASE WHEN P > 0 AND N > 0 THEN coalesce(w.wins, 0) / (P * N) END AS auc,
+  SELECT s.*, CASE WHEN P > 0 AND N > 0 THEN (w.positive_ranks - P * (P + 1) / 2.0) / (P * N) END AS auc,
     CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1,
     CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
     CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0,
     CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0
-  FROM stats s LEFT JOIN pairs w USING (modelVersion)
+  FROM stats s LEFT JOIN rank_sums w USING (modelVersion)
 ),
 f1s AS (
   SELECT *,

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 1024
 # Target rows per range. An input this small is summed in one window per key.
 ROWS_PER_RANGE = 100_000
-# A table of offsets up to this many rows is broadcast; beyond it, it is joined.
-BROADCAST_ROWS = 2_000_000
+# Narrow tables (keys and a few numbers, under ~100 bytes a row) up to this
+# many rows are broadcast; beyond it they are joined with a shuffle.
+BROADCAST_ROWS = 1_000_000
+# The same limit for wide rows such as whole log actions (~0.5 KB a row).
+WIDE_BROADCAST_ROWS = 100_000
 
 
 def range_ids(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES, target: str = "_range") -> DataFrame:

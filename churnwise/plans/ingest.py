@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.operators.ordering import BROADCAST_ROWS
+from churnwise.operators.ordering import WIDE_BROADCAST_ROWS
 from churnwise.sources.feed import parse_feed
 from churnwise.sources.schema import LOG_COLUMNS, LOG_SCHEMA
 from churnwise.sources.tables import append_batch, materialize, read_batches
@@ -28,13 +28,18 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def without_known(candidates: DataFrame, known: DataFrame, columns: list[str] = LOG_COLUMNS) -> DataFrame:
+def without_known(
+    candidates: DataFrame,
+    known: DataFrame,
+    columns: list[str] = LOG_COLUMNS,
+    broadcast_rows: int = WIDE_BROADCAST_ROWS,
+) -> DataFrame:
     """Candidates that match no row of ``known`` on all ``columns`` (nulls equal).
 
     A match needs an equal ``ts``, so ``known`` is first cut to the candidates'
     time range; that filter reaches the Parquet scan and skips row groups of a
-    time-ordered log. When the candidates are few (checked by counting them),
-    they are broadcast and the known rows are scanned once without being
+    time-ordered log. When the candidates are few (counted, and well under
+    the broadcast limit for whole actions), they are broadcast and the known rows are scanned once without being
     shuffled; otherwise both sides meet in a shuffled anti join.
     """
     bounds = candidates.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -43,7 +48,7 @@ def without_known(candidates: DataFrame, known: DataFrame, columns: list[str] =
     if bounds["lo"] is not None and candidates.where(F.col("ts").isNull()).limit(1).count() == 0:
         known = known.where(F.col("ts").between(bounds["lo"], bounds["hi"]))
     cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"c.{c}")) for c in columns]
-    if bounds["n"] <= BROADCAST_ROWS:
+    if bounds["n"] <= broadcast_rows:
         keys = F.broadcast(candidates.select(*columns).alias("c"))
         found = known.select(*columns).alias("k").join(keys, cond, "left_semi")
         found_cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in columns]

@@ -168,3 +168,13 @@ def test_upsert_twice_equals_full_rebuild(spark):
         F.abs(twice["avg_session_interval"] - rebuilt["avg_session_interval"]) > 1e-9
     )
     assert diff.count() == 0
+
+
+def test_known_actions_removed_alike_with_and_without_broadcast(spark):
+    folder = table_dir("odd")
+    log = read_table(spark, folder, "listen_events")
+    actions, _ = ingest.feed_actions(read_table(spark, folder, "event_lines"))
+    small = ingest.without_known(actions, log)
+    shuffled = ingest.without_known(actions, log, broadcast_rows=0)
+    assert small.count() > 0
+    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0

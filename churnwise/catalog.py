@@ -19,7 +19,16 @@ from churnwise.sources.log import read_table, table_path
 from churnwise.streaming import alerts, feed_stream, session_stream
 from churnwise.plans import ingest, labelled_sessions, retention, scoring, study, upsert, validation
 from churnwise.sources.schema import LOG_COLUMNS
-from churnwise.sources.tables import materialize, read_batches, read_latest, shared_dir, staging, write_version
+from churnwise.sources.tables import (
+    fingerprint,
+    has_version,
+    materialize,
+    read_batches,
+    read_latest,
+    shared_dir,
+    staging,
+    write_version,
+)
 
 
 def _utc(spark: SparkSession) -> SparkSession:
@@ -42,11 +51,16 @@ def _scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(_utc(spark), table_dir, "scored_sessions")
 
 
+INPUT_TABLES = ["listen_events", "event_lines", "scored_sessions"]
+
+
 def output_dir(spark: SparkSession, table_dir: str, job: str) -> str:
-    """Stable output folder of ``job`` for the input at ``table_dir``, so a
-    rerun on the same input writes to the same table."""
-    digest = hashlib.sha1(table_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/churnwise/{job}/{digest}"
+    """Output folder of ``job`` for the input at ``table_dir``: stable while
+    the input files are unchanged, so a rerun writes to the same table, and
+    new as soon as any input file changes."""
+    inputs = [table_path(table_dir, name) for name in INPUT_TABLES]
+    key = hashlib.sha1(f"{table_dir.rstrip('/')}:{fingerprint(spark, inputs)}".encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/churnwise/{job}/{key}"
 
 
 def _sessions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -435,13 +449,27 @@ def compare_models(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tune the logistic model and write the table of settings, so the final
+    fit of the same input reuses the choice instead of tuning again."""
     wide, names = _model_inputs(spark, table_dir)
-    return models.grid_search(_train(wide), len(names))[0]
+    table, _ = models.grid_search(_train(wide), len(names))
+    path = output_dir(spark, table_dir, "grid_search")
+    write_version(table, path)
+    return read_latest(spark, path)
+
+
+def _chosen_setting(spark: SparkSession, table_dir: str, wide: DataFrame, n_slots: int) -> models.Setting:
+    path = output_dir(spark, table_dir, "grid_search")
+    if not has_version(spark, path):
+        table, _ = models.grid_search(_train(wide), n_slots)
+        write_version(table, path)
+    row = read_latest(spark, path).where(F.col("chosen")).first()
+    return models.Setting(row["regParam"], row["elasticNetParam"], row["maxIter"])
 
 
 def _final_model(spark: SparkSession, table_dir: str):
     wide, names = _model_inputs(spark, table_dir)
-    _, best = models.grid_search(_train(wide), len(names))
+    best = _chosen_setting(spark, table_dir, wide, len(names))
     return wide, names, models.fit(_train(wide), len(names), "logistic_regression", best)
 
 

@@ -198,10 +198,11 @@ def grid_search(
     means = [s / c if c else None for s, c in zip(sums, counted)]
     best = max(range(len(grid)), key=lambda j: (means[j] is not None, means[j] or 0.0, -j))
     rows = [
-        (g.reg_param, g.elastic_net_param, g.max_iter, means[j], j == best) for j, g in enumerate(grid)
+        (j, g.reg_param, g.elastic_net_param, g.max_iter, means[j], j == best) for j, g in enumerate(grid)
     ]
     schema = T.StructType(
         [
+            T.StructField("setting", T.IntegerType()),
             T.StructField("regParam", T.DoubleType()),
             T.StructField("elasticNetParam", T.DoubleType()),
             T.StructField("maxIter", T.IntegerType()),

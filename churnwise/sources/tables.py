@@ -50,6 +50,27 @@ def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str
     return sorted(names)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times): equal for unchanged input, different once any file changes."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and stream progress.
 

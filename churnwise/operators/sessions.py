@@ -224,9 +224,9 @@ def user_timeline(sessions: DataFrame) -> DataFrame:
 def attach_per_account(timeline: DataFrame, per_account: DataFrame) -> DataFrame:
     """Join per-account values onto sessions through the (account, day) keys.
 
-    The session table is already partitioned by (userId, _day); only the small
-    key table is shuffled, and a heavy account's sessions stay spread over its
-    days instead of meeting in one join partition.
+    Sessions are joined on (userId, _day), so a heavy account's sessions stay
+    spread over its days instead of meeting in one join partition; only the
+    small table of (account, day) keys meets the per-account values on userId.
     """
     keys = timeline.select("userId", "_day").distinct()
     return timeline.join(keys.join(per_account, "userId"), ["userId", "_day"])

@@ -110,3 +110,34 @@ def test_raw_log_crosses_one_exchange_before_the_session_rollup(spark):
     plan = sessions.rolled_sessions(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_evaluation_stays_within_its_bounds(spark, folder):
+    from churnwise.operators import metrics
+
+    d = table_dir(folder)
+    exact = {r["modelVersion"]: r["auc"] for r in catalog.roc_auc(spark, d).collect()}
+    approx = {r["modelVersion"]: r["auc"] for r in catalog.approx_roc_auc(spark, d).collect()}
+    assert set(exact) == set(approx)
+    for version, auc in exact.items():
+        assert (auc is None) == (approx[version] is None)
+        if auc is not None:
+            assert abs(approx[version] - auc) <= 0.01
+    curve = catalog._curve(spark, d)
+    points = metrics.approx_roc_points(curve)
+    per_version = points.groupBy("modelVersion").count().collect()
+    assert all(r["count"] <= 1000 for r in per_version)
+    full = metrics.roc_points(curve, drop_intermediate=False).where("threshold IS NOT NULL")
+    best = metrics.threshold_for_recall(full)
+    approx_t = metrics.approx_threshold_for_recall(points)
+    joined = approx_t.join(best.withColumnRenamed("threshold", "exact_t"), ["modelVersion", "target"]).join(
+        full.select("modelVersion", F.col("threshold").alias("exact_t"), F.col("fpr").alias("exact_fpr")),
+        ["modelVersion", "exact_t"],
+        "left",
+    )
+    for r in joined.collect():
+        if r["exact_t"] is None:
+            assert r["threshold"] is None
+        else:
+            assert r["tpr"] >= r["target"] and r["fpr"] <= r["exact_fpr"] + 0.01

@@ -400,7 +400,8 @@ def retention_offer_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def retention_target_list(spark: SparkSession, table_dir: str) -> DataFrame:
     path = output_dir(spark, table_dir, "retention_targets")
-    write_version(retention.offer_list(_scores(spark, table_dir)), path)
+    with staging():
+        write_version(retention.offer_list(_scores(spark, table_dir)), path)
     return read_latest(spark, path)
 
 
@@ -537,7 +538,8 @@ def streaming_cancellation_alerts(spark: SparkSession, table_dir: str) -> DataFr
 def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     log = _log(spark, table_dir)
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
-    ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
+    with staging():
+        ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
     new_actions = read_batches(spark, log_path, ingest.ACTION_SCHEMA)
     table = output_dir(spark, table_dir, "labelled_sessions_live")
     with staging():
@@ -549,8 +551,11 @@ def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
     log = _log(spark, table_dir)
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
-    ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
-    return scoring.score_active_accounts(log, ingest.full_log(log, log_path))
+    path = output_dir(spark, table_dir, "churn_scores")
+    with staging():
+        ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
+        write_version(scoring.score_active_accounts(log, ingest.full_log(log, log_path)), path)
+    return read_latest(spark, path)
 
 
 def churn_model_run(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -127,22 +127,23 @@ def dedup_events(events: DataFrame) -> DataFrame:
 def page_vocabulary(clean: DataFrame) -> DataFrame:
     """Distinct page and status values with their safe count-column names.
 
-    ``collides`` flags values that map to the same column name, such as
-    'Thumbs Up' and 'thumbs up'. The value table is tiny, so the window that
-    counts names runs over a bounded input.
+    Both value counts come from one pass over the actions (grouping sets on
+    page and on status). ``collides`` flags values that map to the same
+    column name, such as 'Thumbs Up' and 'thumbs up'; the value table is
+    tiny, so counting names per column name is cheap.
     """
-    pages = clean.groupBy(F.col("page").alias("value")).count().withColumn("kind", F.lit("page"))
-    statuses = (
-        clean.groupBy(F.col("status").cast("string").alias("value")).count().withColumn("kind", F.lit("status"))
+    counted = clean.groupingSets([["page"], ["status"]], "page", "status").agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_g")
     )
-    vocab = pages.unionByName(statuses).withColumn("column_name", safe_name(F.col("kind"), F.col("value")))
+    is_page = F.col("_g") == 1
+    vocab = counted.select(
+        F.when(is_page, F.lit("page")).otherwise(F.lit("status")).alias("kind"),
+        F.when(is_page, F.col("page")).otherwise(F.col("status").cast("string")).alias("value"),
+        "rows",
+    ).withColumn("column_name", safe_name(F.col("kind"), F.col("value")))
     names = vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_names"))
     return vocab.join(names, "column_name").select(
-        "kind",
-        "value",
-        "column_name",
-        F.col("count").alias("rows"),
-        (F.col("n_names") > 1).alias("collides"),
+        "kind", "value", "column_name", "rows", (F.col("n_names") > 1).alias("collides")
     )
 
 

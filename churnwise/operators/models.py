@@ -130,17 +130,27 @@ def evaluate(predictions: DataFrame, group: str) -> DataFrame:
 
 
 def cross_validate(
-    wide: DataFrame, n_slots: int, kind: str, setting: Setting | None = None, folds: int = 3, seed: int = SEED
+    wide: DataFrame,
+    n_slots: int,
+    kind: str,
+    setting: Setting | None = None,
+    folds: int = 3,
+    seed: int = SEED,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Refit per fold round (fold ``i`` held out) and report AUC and weighted F1
-    per round and their mean (``fold_round`` null)."""
-    scored = None
-    for i in range(folds):
+    per round and their mean (``fold_round`` null). The rounds' fits are
+    independent distributed jobs and run ``parallelism`` at a time."""
+
+    def round_scores(i: int) -> DataFrame:
         model = churn_pipeline(n_slots, kind, setting, seed).fit(wide.where(F.col("fold") != i))
-        predicted = score(model, wide.where(F.col("fold") == i)).select(
-            F.lit(i).alias("fold_round"), "probability_1", LABEL
-        )
-        scored = predicted if scored is None else scored.unionByName(predicted)
+        return score(model, wide.where(F.col("fold") == i)).select(F.lit(i).alias("fold_round"), "probability_1", LABEL)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rounds = list(pool.map(round_scores, range(folds)))
+    scored = rounds[0]
+    for more in rounds[1:]:
+        scored = scored.unionByName(more)
     per_fold = evaluate(scored, "fold_round").select(
         F.col("fold_round").cast("int").alias("fold_round"), "auc", "weighted_f1"
     )

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, sessions, labels, sampling, encoding, models and metrics."""

@@ -1,0 +1 @@
+"""End-to-end jobs that read the inputs, run the operators and write tables."""

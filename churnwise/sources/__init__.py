@@ -1,0 +1 @@
+"""Readers, declared schemas, the feed parser and committed-version tables."""

@@ -359,8 +359,9 @@ def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
     split = _split(spark, table_dir)
     keep = ["userId", "sessionId", "split"]
+    # Slots are row-local expressions over the written split, cheaper to
+    # recompute for the two passes than to write.
     wide, names = encoding.with_slots(split, encoding.fit_vocabulary(split), keep)
-    wide = materialize(wide, "slots")
     stats = encoding.fit_standardizer(wide.where(F.col("split") == "train"), len(names))
     long = encoding.to_long(encoding.standardize(wide, stats), names, keep)
     return long.select("userId", "sessionId", "name", "split", "value")

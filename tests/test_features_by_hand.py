@@ -194,3 +194,10 @@ def test_page_vocabulary_flags_collisions(spark):
     assert vocab[("page", "Thumbs Up")]["collides"] and vocab[("page", "thumbs_up")]["collides"]
     assert not vocab[("page", "Home")]["collides"]
     assert vocab[("status", "307")]["rows"] == 2
+
+
+def test_only_single_session_accounts_give_zero_gaps(spark):
+    rows = [("h", 1, 0, 10, 1, 0), ("i", 2, 5, 20, 2, 0)]
+    feats = sessions.session_feature_frame(session_table(spark, rows))
+    got = by_session(feats, "activity_recency", "avg_session_interval", "stddev_session_interval")
+    assert got == {1: (0.0, 0.0, 0.0), 2: (0.0, 0.0, 0.0)}

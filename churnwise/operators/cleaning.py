@@ -57,20 +57,29 @@ def registered_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("registration").isNotNull())
 
 
-def paid_accounts(events: DataFrame) -> DataFrame:
-    """Distinct non-null accounts with at least one action on the paid tier."""
-    return events.where((F.col("level") == "paid") & F.col("userId").isNotNull()).select("userId").distinct()
+def paid_accounts(events: DataFrame, registered_only: bool = False) -> DataFrame:
+    """Distinct non-null accounts with at least one action on the paid tier
+    (with a registration time when ``registered_only``). Only three columns
+    are read and the distinct is taken map-side, so the shuffle is tiny."""
+    cond = (F.col("level") == "paid") & F.col("userId").isNotNull()
+    if registered_only:
+        cond = cond & F.col("registration").isNotNull()
+    return events.where(cond).select("userId").distinct()
 
 
-def ever_paid_cohort(events: DataFrame) -> DataFrame:
-    """Every action of accounts that were on the paid tier at least once.
+def _keep_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Semi join on userId. The account list is broadcast when its counted size
+    is under the limit, so the actions are filtered where they are read and
+    never shuffled by account (a heavy account would land in one task)."""
+    from churnwise.operators.ordering import BROADCAST_ROWS
 
-    A left semi join keeps each action at most once and never widens rows; with
-    adaptive execution Spark broadcasts the account list when its measured size
-    is small and splits a skewed account's partition otherwise.
-    """
-    kept = events.where(F.col("userId").isNotNull()).join(paid_accounts(events), "userId", "left_semi")
-    return kept.select(*events.columns)
+    side = F.broadcast(accounts) if accounts.count() <= BROADCAST_ROWS else accounts
+    return events.where(F.col("userId").isNotNull()).join(side, "userId", "left_semi")
+
+
+def ever_paid_cohort(events: DataFrame) -> DataFrame:
+    """Every action of accounts that were on the paid tier at least once."""
+    return _keep_accounts(events, paid_accounts(events)).select(*events.columns)
 
 
 def distinct_actions(events: DataFrame) -> DataFrame:
@@ -94,8 +103,14 @@ def prepare_actions(events: DataFrame) -> DataFrame:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """The cleaned action table of paying accounts, one row per distinct action."""
-    return ever_paid_cohort(prepare_actions(distinct_actions(events))).select(*CLEAN_COLUMNS)
+    """The cleaned action table of paying accounts, one row per distinct action.
+
+    Deduplication and cleaning change no account's paid, registered actions,
+    so the qualifying accounts are read from the raw log directly; the log is
+    then shuffled once, for deduplication.
+    """
+    prepared = prepare_actions(distinct_actions(events))
+    return _keep_accounts(prepared, paid_accounts(events, registered_only=True)).select(*CLEAN_COLUMNS)
 
 
 def validate_events(events: DataFrame) -> DataFrame:

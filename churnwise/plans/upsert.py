@@ -22,7 +22,8 @@ from churnwise.sources.tables import has_version, materialize, read_latest, writ
 
 
 def _accounts(rows: DataFrame) -> DataFrame:
-    ids = rows.where(F.col("userId").isNotNull()).select("userId").distinct()
+    """Distinct accounts of ``rows``, written once; broadcast when counted small."""
+    ids = materialize(rows.where(F.col("userId").isNotNull()).select("userId").distinct(), "affected_accounts")
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
@@ -37,7 +38,7 @@ def upsert_labelled_sessions(
     if not has_version(spark, table_path):
         write_version(build_labelled_sessions(base_log if base_log is not None else full_log), table_path)
     current = read_latest(spark, table_path)
-    affected = materialize(_accounts(new_actions), "affected_accounts")
+    affected = _accounts(new_actions)
     affected_rows = full_log.join(affected, "userId", "left_semi")
     fresh = sessions.unimputed_feature_frame(sessions.sessions_from_log(affected_rows))
     fresh = materialize(labels.churn_labels(fresh, "before"), "fresh_sessions")

@@ -90,7 +90,7 @@ def stratified_user_split(
     labelled: DataFrame, fraction: float = TRAIN_FRACTION, k: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Sessions with ``split``, ``stratum`` and ``fold`` columns added."""
-    accounts = materialize(assign_accounts(user_churn_status(labelled), fraction, k, seed), "assignments")
+    accounts = assign_accounts(user_churn_status(labelled), fraction, k, seed)
     return attach_accounts(labelled, accounts)
 
 

@@ -163,7 +163,7 @@ def page_vocabulary(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named listen_events.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over a view named listen_events.
 
 READ_EVENT_LOG_SQL = "SELECT * FROM listen_events"
 

@@ -64,7 +64,7 @@ def revenue_scenarios(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named scored_sessions.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over a view named scored_sessions.
 
 
 def _economics_sql() -> str:

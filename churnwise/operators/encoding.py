@@ -138,7 +138,7 @@ def standardize(wide: DataFrame, stats: list[tuple[float | None, float | None]])
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named listen_events.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over a view named listen_events.
 
 
 def _encoding_sql() -> dict[str, str]:

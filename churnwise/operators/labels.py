@@ -67,7 +67,7 @@ def churn_labels(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named listen_events.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over a view named listen_events.
 
 
 def _label_sql(frame: str) -> str:

@@ -80,7 +80,7 @@ def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views event_lines and listen_events.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over views event_lines and listen_events.
 
 _TEXT_COLUMNS = [n for n, t in LOG_FIELDS if isinstance(t, T.StringType)]
 

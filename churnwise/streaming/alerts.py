@@ -91,7 +91,7 @@ def emitted_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named event_lines.
+# The same results stated in SQL (DuckDB dialect), run by the tests, over a view named event_lines.
 
 
 def _alerts_sql() -> str:

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB on the same tables."""
+"""Each job against SQL that states the same result, run in DuckDB on the same tables."""
 
 import pytest
 
@@ -77,6 +77,6 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_its_sql(spark, tables, name):
     folder, con = tables
     assert_same(getattr(catalog, name)(spark, folder), CASES[name], con)

@@ -141,3 +141,17 @@ def test_approximate_evaluation_stays_within_its_bounds(spark, folder):
             assert r["threshold"] is None
         else:
             assert r["tpr"] >= r["target"] and r["fpr"] <= r["exact_fpr"] + 0.01
+
+
+def test_validation_splits_the_log_into_clean_and_quarantine(spark):
+    from churnwise.plans import validation
+
+    log = read_table(spark, table_dir("odd"), "listen_events")
+    path = os.path.join(tempfile.mkdtemp(prefix="validation-"), "log")
+    tagged = validation.validate_log(log, path)
+    clean = validation.clean_log(spark, path)
+    bad = validation.quarantine(spark, path)
+    assert clean.count() + bad.count() == log.count() == tagged.count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert clean.columns == LOG_COLUMNS
+    assert bad.count() > 0

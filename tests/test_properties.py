@@ -155,3 +155,32 @@ def test_validation_splits_the_log_into_clean_and_quarantine(spark):
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert clean.columns == LOG_COLUMNS
     assert bad.count() > 0
+
+
+def test_running_totals_match_brute_force_on_random_inputs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(
+        st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-50, 50), st.integers(0, 9)), min_size=1, max_size=80),
+        st.integers(1, 6),
+    )
+    def check(rows, per_range):
+        unique = {}
+        for k, x, v in rows:
+            unique[(k, x)] = v
+        data = [(k, float(x), v) for (k, x), v in unique.items()]
+        df = spark.createDataFrame(data, "k string, x double, v long")
+        got = {
+            (r["k"], r["x"]): (r["cum_v"], r["cum_rows"])
+            for r in ordering.running_totals(df, ["k"], "x", ["v"], ranges=16, rows_per_range=per_range).collect()
+        }
+        for k in {k for k, _, _ in data}:
+            running, pos = 0, 0
+            for _, x, v in sorted((d for d in data if d[0] == k), key=lambda d: d[1]):
+                running += v
+                pos += 1
+                assert got[(k, x)] == (running, pos)
+
+    check()

@@ -201,3 +201,32 @@ def test_only_single_session_accounts_give_zero_gaps(spark):
     feats = sessions.session_feature_frame(session_table(spark, rows))
     got = by_session(feats, "activity_recency", "avg_session_interval", "stddev_session_interval")
     assert got == {1: (0.0, 0.0, 0.0), 2: (0.0, 0.0, 0.0)}
+
+
+def test_timeline_and_labels_match_brute_force_on_generated_logs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    session = st.tuples(
+        st.sampled_from(["p", "q"]),
+        st.integers(0, 5 * 1440),  # start minute over five days
+        st.integers(0, 1),  # cancels in this session
+    )
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(session, min_size=1, max_size=25))
+    def check(generated):
+        rows = [(u, i + 1, m, 10, 1, c) for i, (u, m, c) in enumerate(generated)]
+        feats = sessions.session_feature_frame(session_table(spark, rows))
+        before = by_session(labels.churn_labels(feats, "before"), "churn", "_pos", "activity_recency")
+        after = by_session(labels.churn_labels(feats, "after"), "churn")
+        for user in {u for u, *_ in rows}:
+            mine = sorted((m, s, c) for u, s, m, _, _, c in rows if u == user)
+            for i, (m, s, c) in enumerate(mine):
+                want_before = int(any(x[2] for x in mine[i : i + 4]))
+                want_after = int(any(x[2] for x in mine[max(0, i - 3) : i + 1]))
+                gap = float(m - mine[i - 1][0]) if i else 0.0
+                assert before[s] == (want_before, i + 1, gap), (user, s)
+                assert after[s] == (want_after,), (user, s)
+
+    check()

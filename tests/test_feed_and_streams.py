@@ -178,3 +178,48 @@ def test_known_actions_removed_alike_with_and_without_broadcast(spark):
     shuffled = ingest.without_known(actions, log, broadcast_rows=0)
     assert small.count() > 0
     assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
+
+
+def test_parse_verdicts_match_the_sql_on_generated_lines(spark):
+    import json
+
+    import duckdb
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from churnwise.sources.feed import FEED_PARSE_CTES
+
+    value = {
+        "ts": st.sampled_from([1745452807718, "1745452807718", "17x", 1.5, None, "skip"]),
+        "userId": st.sampled_from(["1000054", "", 7, None, "skip"]),
+        "sessionId": st.sampled_from([398, "398", None, "skip"]),
+        "itemInSession": st.sampled_from([0, 72, "0", "skip"]),
+        "page": st.sampled_from(["NextSong", "Home", 5, None, "skip"]),
+        "status": st.sampled_from([200, 404, "200", "skip"]),
+        "length": st.sampled_from([341.78391, None, "skip"]),
+    }
+    # Feed lines made up for the test, including broken and mistyped ones.
+    line = st.builds(
+        lambda fields, pad, cut: (" " * pad)
+        + json.dumps({k: v for k, v in fields.items() if v != "skip"})[: None if cut == 0 else -cut]
+        + ("\r" if pad else ""),
+        st.fixed_dictionaries(value),
+        st.integers(0, 2),
+        st.sampled_from([0, 0, 0, 1, 5]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=30))
+    def check(lines):
+        rows = [(i, None, text) for i, text in enumerate(lines)]
+        df = spark.createDataFrame(rows, "msgOffset long, receivedAt timestamp, line string")
+        got = {r["msgOffset"]: (r["reason"], r["ts"], r["userId"]) for r in parse_feed(df, partitions=2).collect()}
+        con = duckdb.connect()
+        con.execute("CREATE TABLE event_lines (msgOffset BIGINT, receivedAt TIMESTAMP, line VARCHAR)")
+        con.executemany("INSERT INTO event_lines VALUES (?, ?, ?)", [list(r) for r in rows])
+        con.execute("CREATE TABLE listen_events AS SELECT * FROM (SELECT 1) WHERE false")
+        sql = FEED_PARSE_CTES + "\nSELECT c.msgOffset, c.reason, v.ts, v.userId FROM checked c LEFT JOIN valid v USING (msgOffset)"
+        want = {o: (reason, ts, user) for o, reason, ts, user in con.execute(sql).fetchall()}
+        assert got == want
+
+    check()

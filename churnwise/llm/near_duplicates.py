@@ -26,6 +26,7 @@ SHINGLE_WORDS = 5
 #: so is missed by all 16 once in ten million times.
 SKETCHES = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
+SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,7 +68,7 @@ def order_sketches(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty((len(counts), SKETCHES), np.uint64)
     places = np.arange(len(shingles))
     for k in range(SKETCHES):
-        ranked = mix(shingles + np.uint64(k + 1) * ODD)
+        ranked = mix(shingles + SEEDS[k])
         least = np.minimum.reduceat(ranked, starts)
         at = places[ranked == np.repeat(least, counts)]
         ranked[at] = np.uint64(2**64 - 1)
@@ -190,3 +191,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     return placed.join(classes, "component").select(
         F.col("id").alias(id_col), F.col("key").alias("text_key"), "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links")
     )
+
+
+def keep_one_per_class(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near duplicates; its columns stay as they are.
+
+    That is the row with the smallest id (null first). If rows share that id, the one with
+    the smallest text hash stays, and of rows that also have equal texts any one.
+    """
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    rows = docs.select(F.struct(docs[id_col].alias("id"), row.alias("row")).alias("place"), docs[text_col].alias("text"))
+    classes = near_duplicate_classes(rows, similarity, "place", "text")
+    repeated = classes.where("class_size > 1")
+    spare = repeated.where("place <> class_id or place is null").select(F.col("place.row").alias("__spare")).distinct()
+    same = repeated.where("place = class_id").groupBy("place").count().where("count > 1").select(F.col("place.row").alias("__same"))
+    single = docs.join(spare, row == spare["__spare"], "left_anti")
+    twins = single.join(same, row == same["__same"], "left_semi").withColumn("__row", row).dropDuplicates(["__row"]).drop("__row")
+    return single.join(same, row == same["__same"], "left_anti").unionByName(twins)

@@ -165,3 +165,15 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
         "character_distance",
         "word_distance",
     )
+
+
+def keep_accepted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows whose text is kept; their columns stay as they are.
+
+    The verdict on a row depends on its text and language alone, so rows find theirs by a
+    hash of both, and null or repeated ids do no harm.
+    """
+    key = F.xxhash64(F.coalesce(docs[text_col], F.lit("")), F.coalesce(docs[lang_col], F.lit("")))
+    verdicts = assess(docs.select(key.alias("key"), docs[text_col].alias("text"), docs[lang_col].alias("lang")), "key", "text", "lang")
+    rejected = verdicts.where(~F.col("kept")).select(F.col("key").alias("__rejected")).distinct()
+    return docs.join(rejected, key == rejected["__rejected"], "left_anti")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, main_text, near_duplicates, personal_data, quality, secrets, sentence_pieces
+from churnwise.llm import decontamination, main_text, near_duplicates, personal_data, quality
+from churnwise.llm import repeated_bytes, repeated_passages, secrets, sentence_pieces
 from churnwise.llm import token_counts as tokens
 from churnwise.llm.spans import count_of, written
 from churnwise.llm.texts import tokenizer_file
@@ -64,3 +65,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page and its length."""
     return main_text.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of 35 words that recur, and a digest of the rest."""
+    rest = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes from earlier, and a digest of the rest."""
+    rest = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,10 +24,11 @@ from churnwise.llm.texts import bind
 from churnwise.llm.workers import ship_package
 from churnwise.sources.tables import materialize
 
-ANCHOR = 20
+#: Bytes of an anchor. Longer ones repeat less often by chance, shorter ones are fewer.
+ANCHOR = 48
 #: Strings per segment at most, so that segments stay short in texts of one repeated byte.
 SEGMENT_STRINGS = 150
-SEGMENTS = "bucket int, id long, key long, start int, count int, segment binary"
+SEGMENTS = "bucket int, id long, key long, start int, count int, anchor long, periodic boolean, segment binary"
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -88,6 +89,11 @@ def segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch
     run = np.arange(len(at)) - np.repeat(new, np.diff(new, append=len(at)))
     new = np.flatnonzero(run % SEGMENT_STRINGS == 0)
     counts = np.diff(new, append=len(at))
+    reach = counts + length - ANCHOR  # places in the segment where the anchor may be
+    ends = np.cumsum(reach)
+    inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - reach, reach) + np.repeat(at[new], reach)
+    seen = np.append(0, np.cumsum(found.ranked[inside] == np.repeat(anchor[new], reach)))
+    periodic = seen[ends] - seen[ends - reach] > 1
     data = found.bytes.tobytes()
     cut = [data[a : a + n + length - 1] for a, n in zip(at[new].tolist(), counts.tolist(), strict=True)]
     owner = pa.array(text[new])
@@ -98,9 +104,11 @@ def segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch
             batch.column("key").take(owner),
             pa.array((at[new] - found.begins[text[new]]).astype(np.int32)),
             pa.array(counts.astype(np.int32)),
+            pa.array(anchor[new].view(np.int64)),
+            pa.array(periodic),
             pa.array(cut, pa.binary()),
         ],
-        ["bucket", "id", "key", "start", "count", "segment"],
+        ["bucket", "id", "key", "start", "count", "anchor", "periodic", "segment"],
     )
 
 
@@ -125,6 +133,8 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
     Places count the bytes of all strings, with one more byte between two strings. A repeat
     lies within strings, and the beginning of a string counts as a byte of its own.
     """
+    if not strings:
+        return
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint64) + np.uint64(1)
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
     symbols[ends] = 0  # smaller than any byte, so that the shorter suffix comes first
@@ -169,7 +179,11 @@ def later_repeats(table: pa.Table, length: int) -> pa.Table:
     earliest = order[np.flatnonzero(np.diff(code[order], prepend=-1))]  # of each distinct segment
     copies = np.flatnonzero(place > place[earliest[code]])
 
-    sizes = np.array([len(s) + 1 for s in strings])
+    # Only segments that share their anchor with others, or hold it twice, can repeat a part.
+    _, group, members = np.unique(table.column("anchor").to_numpy()[earliest], return_inverse=True, return_counts=True)
+    earliest = earliest[(members[group] > 1) | table.column("periodic").to_numpy()[earliest]]
+    strings = [strings[c] for c in code[earliest]]
+    sizes = np.array([len(s) + 1 for s in strings], np.int64)
     segment = np.repeat(np.arange(len(strings)), sizes)
     offset = np.arange(len(segment)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     places = place[earliest[segment]] + offset

@@ -51,15 +51,10 @@ def _scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(_utc(spark), table_dir, "scored_sessions")
 
 
-INPUT_TABLES = ["listen_events", "event_lines", "scored_sessions"]
-
-
 def output_dir(spark: SparkSession, table_dir: str, job: str) -> str:
-    """Output folder of ``job`` for the input at ``table_dir``: stable while
-    the input files are unchanged, so a rerun writes to the same table, and
-    new as soon as any input file changes."""
-    inputs = [table_path(table_dir, name) for name in INPUT_TABLES]
-    key = hashlib.sha1(f"{table_dir.rstrip('/')}:{fingerprint(spark, inputs)}".encode()).hexdigest()[:12]
+    """Output folder of ``job`` for the input at ``table_dir``. It stays the
+    same when new data arrives, so that streams and appends resume there."""
+    key = hashlib.sha1(table_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/churnwise/{job}/{key}"
 
 
@@ -514,15 +509,22 @@ def grid_search(spark: SparkSession, table_dir: str) -> DataFrame:
     fit of the same input reuses the choice instead of tuning again."""
     wide, names = _model_inputs(spark, table_dir)
     table, _ = models.grid_search(_train(wide), len(names))
-    path = output_dir(spark, table_dir, "grid_search")
+    path = _tuning_path(spark, table_dir, names)
     write_version(table, path)
     return read_latest(spark, path)
 
 
-def _chosen_setting(spark: SparkSession, table_dir: str, wide: DataFrame, n_slots: int) -> models.Setting:
-    path = output_dir(spark, table_dir, "grid_search")
+def _tuning_path(spark: SparkSession, table_dir: str, names: list[str]) -> str:
+    """Where the tuning of this log, these feature slots and this grid is kept."""
+    log = fingerprint(spark, [table_path(table_dir, "listen_events")])
+    made_from = hashlib.sha1(repr((log, names, models.tuning_grid())).encode()).hexdigest()[:12]
+    return f"{output_dir(spark, table_dir, 'grid_search')}/{made_from}"
+
+
+def _chosen_setting(spark: SparkSession, table_dir: str, wide: DataFrame, names: list[str]) -> models.Setting:
+    path = _tuning_path(spark, table_dir, names)
     if not has_version(spark, path):
-        table, _ = models.grid_search(_train(wide), n_slots)
+        table, _ = models.grid_search(_train(wide), len(names))
         write_version(table, path)
     row = read_latest(spark, path).where(F.col("chosen")).first()
     return models.Setting(row["regParam"], row["elasticNetParam"], row["maxIter"])
@@ -530,7 +532,7 @@ def _chosen_setting(spark: SparkSession, table_dir: str, wide: DataFrame, n_slot
 
 def _final_model(spark: SparkSession, table_dir: str):
     wide, names = _model_inputs(spark, table_dir)
-    best = _chosen_setting(spark, table_dir, wide, len(names))
+    best = _chosen_setting(spark, table_dir, wide, names)
     return wide, names, models.fit(_train(wide), len(names), "logistic_regression", best)
 
 
@@ -544,7 +546,7 @@ def fit_and_score(spark: SparkSession, table_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
     """The tuned logistic model's standardised coefficients ranked by size."""
     _, names, model = _final_model(spark, table_dir)
-    return models.coefficients(model, names)
+    return models.coefficients(model, names, intercept=False)
 
 
 def churn_probability(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -623,7 +625,7 @@ def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
     path = output_dir(spark, table_dir, "churn_scores")
     with staging():
         ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
-        write_version(scoring.score_active_accounts(log, ingest.full_log(log, log_path)), path)
+        write_version(scoring.score_active_accounts(ingest.full_log(log, log_path)), path)
     return read_latest(spark, path)
 
 

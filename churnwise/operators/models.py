@@ -227,12 +227,12 @@ def fit(wide: DataFrame, n_slots: int, kind: str = "logistic_regression", settin
     return churn_pipeline(n_slots, kind, setting).fit(wide)
 
 
-def coefficients(model: PipelineModel, names: list[str]) -> DataFrame:
+def coefficients(model: PipelineModel, names: list[str], intercept: bool = True) -> DataFrame:
     """Standardised coefficients of a fitted logistic model, one row per slot
-    plus the intercept, ranked by absolute value."""
+    and, if wanted, the intercept, ranked by absolute value."""
     lr = model.stages[-1]
     values = list(lr.coefficients.toArray())
-    rows = [(n, float(v)) for n, v in zip(names, values)] + [("intercept", float(lr.intercept))]
+    rows = [(n, float(v)) for n, v in zip(names, values)] + [("intercept", float(lr.intercept))] * intercept
     return _ranked(spark_of(), rows, "coefficient")
 
 

@@ -1,8 +1,8 @@
 """Batch churn scoring of active paying accounts.
 
-The model learns from every labelled session of the base log; it then scores,
-for each account that is still active on the paid tier, its latest session in
-the log extended with the feed's new actions. The result feeds retention
+The model learns from every labelled session of the log extended with the feed's
+new actions; it then scores, for each account that is still active on the paid
+tier, its latest session. The result feeds retention
 offers.
 """
 
@@ -24,8 +24,8 @@ def latest_active_sessions(full_log: DataFrame) -> DataFrame:
     return last.where((F.col("level") == "paid") & (F.col(labels.CHURN_COUNT) == 0))
 
 
-def score_active_accounts(base_log: DataFrame, full_log: DataFrame) -> DataFrame:
-    train = materialize(labelled_frame(base_log), "labelled")
+def score_active_accounts(full_log: DataFrame) -> DataFrame:
+    train = materialize(labelled_frame(full_log), "labelled")
     vocab = encoding.fit_vocabulary(train)
     keep = ["userId", "sessionId", models.LABEL]
     wide, names = encoding.with_slots(train.withColumn(models.LABEL, F.col("churn").cast("double")), vocab, keep)

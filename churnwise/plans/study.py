@@ -62,8 +62,8 @@ def run_study(events: DataFrame) -> DataFrame:
     final = auc.join(metrics.weighted_metrics(counts, ["modelVersion"]), "modelVersion").join(counts, "modelVersion")
     parts.append(_long(final, F.lit("final"),
                        ["auc", "weighted_f1", "weighted_precision", "weighted_recall", "tp", "fp", "tn", "fn"]))
-    top = models.coefficients(model, names).where(F.col("rank") <= 10)
-    parts.append(top.select(F.lit("coefficients").alias("section"), "name", F.col("coefficient").alias("value")))
+    weights = models.coefficients(model, names, intercept=False)
+    parts.append(weights.select(F.lit("coefficients").alias("section"), "name", F.col("coefficient").alias("value")))
 
     report, _, _ = retention.offer_report(scored.drop("prediction"))
     parts.append(_long(report, F.concat(F.lit("recall_"), F.col("target").cast("string")),

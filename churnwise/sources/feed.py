@@ -40,6 +40,15 @@ def _as(name: str, type_name: str) -> Column:
     return F.try_variant_get(F.col(_key(name)), "$", type_name)
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether the text ends where its first object ends: the parser itself
+    ignores what follows. Objects may be nested 20 deep."""
+    body = r"\{[^{}]*+\}"
+    for _ in range(20):
+        body = rf"\{{(?:[^{{}}]++|{body})*+\}}"
+    return F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "").rlike(f"^{body}$")
+
+
 def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Feed lines to (msgOffset, receivedAt, line, reason, <18 log columns>).
 
@@ -51,15 +60,16 @@ def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     n = partitions or lines.sparkSession.sparkContext.defaultParallelism
     spread = lines.repartition(n, "msgOffset")
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    parsed = spread.select("msgOffset", "receivedAt", "line", F.try_parse_json(text).alias("_v"))
+    parsed = spread.select("msgOffset", "receivedAt", "line", text.alias("_text"), F.try_parse_json(text).alias("_v"))
     keyed = parsed.select(
         "msgOffset",
         "receivedAt",
         "line",
-        F.schema_of_variant(F.col("_v")).alias("_shape"),
+        F.when(_is_one_object(F.col("_text")), F.schema_of_variant(F.col("_v"))).alias("_shape"),
         *[F.try_variant_get(F.col("_v"), f"$.{name}", "variant").alias(_key(name)) for name, _ in LOG_FIELDS],
     )
     ts_digits = _is("ts", "STRING") & F.coalesce(_as("ts", "string").rlike("^[0-9]+$"), F.lit(False))
+    ts_digits = ts_digits & _as("ts", "string").try_cast("long").isNotNull()
     ok = _is("ts", "BIGINT") | ts_digits
     for key in INTEGER_KEYS:
         ok = ok & _is(key, "BIGINT")
@@ -70,7 +80,7 @@ def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     values = []
     for name, dtype in LOG_FIELDS:
         if name == "ts":
-            value = F.when(_is("ts", "STRING"), _as("ts", "string").cast("long")).otherwise(_as("ts", "long"))
+            value = F.when(_is("ts", "STRING"), _as("ts", "string").try_cast("long")).otherwise(_as("ts", "long"))
         elif isinstance(dtype, T.StringType):
             value = _as(name, "string")
         else:

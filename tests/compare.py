@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import duckdb
 import numpy as np
 import pandas as pd
@@ -10,6 +11,11 @@ import pyarrow as pa
 TABLES = ["listen_events", "event_lines", "scored_sessions"]
 
 
+def table_dir(name: str) -> str:
+    """Folder of test tables: sf0.001, sf0.01, sf0.1 or odd; there is no default."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -1,16 +1,7 @@
-import os
 import tempfile
 
 import pytest
 
-# Folder holding sf0.001, sf0.01, sf0.1 and odd; there is deliberately no default.
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

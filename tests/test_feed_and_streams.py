@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import table_dir
 from churnwise.operators import sessions
 from churnwise.plans import ingest, labelled_sessions, upsert
 from churnwise.sources.feed import parse_feed
@@ -13,7 +14,6 @@ from churnwise.sources.log import read_table
 from churnwise.sources.tables import read_batches
 from churnwise.streaming import alerts, feed_stream, session_stream
 
-from conftest import table_dir
 
 
 def scratch():
@@ -223,3 +223,16 @@ def test_parse_verdicts_match_the_sql_on_generated_lines(spark):
         assert got == want
 
     check()
+
+
+def test_lines_with_more_than_one_valid_object_are_set_apart(spark):
+    # Made-up feed lines, deliberately corrupted.
+    good = (
+        '{"ts": 1, "userId": "a", "sessionId": 1, "itemInSession": 0, "page": "Home", "auth": "Logged In", '
+        '"method": "GET", "status": 200, "level": "free", "extra": {"a": {"b": "}{"}}}'
+    )
+    lines = [good, good + " trailing", good + good, good.replace('"ts": 1', '"ts": "99999999999999999999"')]
+    rows = [(i, None, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "msgOffset long, receivedAt timestamp, line string")
+    reasons = {r["msgOffset"]: r["reason"] for r in parse_feed(df).collect()}
+    assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "schema"}

@@ -57,3 +57,10 @@ def test_baseline_of_one_class_has_no_auc(spark):
     test = spark.createDataFrame([(0,), (0,)], "churn int")
     row = models.baseline_metrics(test).first()
     assert row["auc"] is None and row["weighted_f1"] == pytest.approx(1.0)
+
+
+def test_importance_ranks_slots_only(spark):
+    names = ["signal", "noise", "constant"]
+    ranked = models.coefficients(models.fit(toy(spark), 3), names, intercept=False).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == [1, 2, 3]
+    assert ranked[0]["name"] == "signal"

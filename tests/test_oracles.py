@@ -7,8 +7,7 @@ from churnwise.operators import cleaning, economics, encoding, labels, metrics,
 from churnwise.sources import feed
 from churnwise.streaming import alerts
 
-from compare import assert_same, duck
-from conftest import table_dir
+from compare import assert_same, duck, table_dir
 
 CASES = {
     "read_event_log": cleaning.READ_EVENT_LOG_SQL,

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import table_dir
 from churnwise import catalog
 from churnwise.operators import cleaning, ordering, sampling
 from churnwise.sources.log import read_event_log, read_table
 from churnwise.sources.schema import LOG_COLUMNS
 
-from conftest import table_dir
 
 
 def test_running_totals_match_a_window_across_many_ranges(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.exchange import small
 from churnwise.llm.texts import id_and_text, words_of
 from churnwise.llm.workers import ship_package
 from churnwise.sources.tables import materialize
@@ -27,6 +28,8 @@ SHINGLE_WORDS = 5
 SKETCHES = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD
+#: A text, the text it is compared with, and the groups that both are in.
+PAIRS = "key binary, centre binary, groups array<struct<place:int,group:long>>"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -124,42 +127,53 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, wanted: float) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
-def similarity_of_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
-    """The pairs (columns a, b) with their similarity."""
+def compare_with_centres(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """`pairs` (columns key, centre, groups) with their similarity.
+
+    Only the shingles of texts that are in a pair travel, once few enough are left.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.asarray(batch.column(c).values) for c in ("of_a", "of_b"))
-            i, j = (np.asarray(batch.column(c).offsets) for c in ("of_a", "of_b"))
+            left, right = (np.asarray(batch.column(c).values) for c in ("own", "other"))
+            i, j = (np.asarray(batch.column(c).offsets) for c in ("own", "other"))
             found = [aligned_similarity(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]], wanted) for k in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
+            columns = [batch.column(c) for c in ("key", "centre", "groups")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.float64())], ["key", "centre", "groups", "similarity"])
 
-    of_a, of_b = (shingles.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a string, b string, similarity double")
+    own = shingles.withColumnRenamed("shingles", "own").join(small(pairs), "key")
+    centres = shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("other"))
+    centres = centres.join(small(pairs.select("centre").distinct()), "centre", "left_semi")
+    return own.join(centres, "centre").select("key", "centre", "groups", "own", "other").mapInArrow(run, f"{PAIRS}, similarity double")
 
 
-def find_links(members: DataFrame, shingles: DataFrame, wanted: float) -> list[DataFrame]:
+def find_links(texts: DataFrame, shingles: DataFrame, wanted: float) -> list[DataFrame]:
     """Links that connect all similar texts that share a sketch, without comparing all pairs.
 
-    In each sketch's group, everyone is compared with the text whose sketches are the most
-    common ones: it has the fewest changes of its own. Those that are unlike it form a
-    smaller group with another centre, as long as that yields links.
+    `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
+    with. In each sketch's group, everyone is compared with the most usual text: it has the
+    fewest changes of its own. Those that are unlike it part into smaller groups by their next
+    sketch, where similar texts stay together and texts with only a passage in common part.
+    So the number of rounds is bounded by that of the sketches, whatever the size of a group.
     """
     links = []
-    while True:
-        sizes = members.groupBy("sketch").count().where("count > 1")
-        members = materialize(members.join(sizes, "sketch"), "sketch-members")
-        usual = members.groupBy("key").agg(F.sum("count").alias("usual"))
-        centres = members.join(usual, "key").groupBy("sketch").agg(F.max_by("key", F.struct("usual", "key")).alias("centre"))
-        led = materialize(members.join(centres, "sketch").where("key <> centre").select("sketch", "key", "centre"), "led")
-        pairs = led.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
-        compared = materialize(similarity_of_pairs(pairs, shingles, wanted), "compared")
-        similar = compared.where(F.col("similarity") >= wanted - 1e-9)
-        if similar.isEmpty():
-            return links
-        links.append(similar)
-        a, b = F.least("key", "centre"), F.greatest("key", "centre")
-        members = led.withColumns({"a": a, "b": b}).join(similar, ["a", "b"], "left_anti").select("sketch", "key")
+    members = texts.select("key", "usual", F.posexplode("sketches").alias("place", "group"))
+    for _ in range(SKETCHES):
+        rank = F.struct("usual", "key")
+        centres = members.groupBy("group").agg(F.max(rank)["key"].alias("centre"))
+        led = members.join(centres, "group").where("key <> centre")
+        pairs = led.groupBy("key", "centre").agg(F.collect_list(F.struct("place", "group")).alias("groups"))
+        pairs = materialize(pairs, "pairs")
+        if pairs.isEmpty():
+            break
+        compared = materialize(compare_with_centres(pairs, shingles, wanted), "compared")
+        similar = F.col("similarity") >= wanted - 1e-9
+        links.append(compared.where(similar).select(F.col("key").alias("a"), F.col("centre").alias("b")))
+        unlike = compared.where(~similar).select("key", F.explode("groups").alias("at"))
+        place = (F.col("at.place") + 1) % SKETCHES
+        group = F.xxhash64("at.group", F.get("sketches", place))
+        members = unlike.join(texts, "key").select("key", "usual", place.alias("place"), group.alias("group"))
+    return links
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,18 +185,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     with equal texts.
     """
     ship_package(docs.sparkSession)
-    rows = id_and_text(docs, id_col, text_col).select("id", F.md5("text").alias("key"), "text")
+    rows = id_and_text(docs, id_col, text_col).select("id", F.unhex(F.md5("text")).alias("key"), "text")
     hashed = rows.select("key", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    sketches = hashed.mapInArrow(sketch_batches, "key string, sketches array<long>")
-    members = materialize(sketches.select("key", F.explode("sketches").alias("sketch")).distinct(), "sketches")
-    shared = members.join(members.groupBy("sketch").count().where("count > 1"), "sketch", "left_semi").select("key").distinct()
-    shingles = hashed.join(shared, "key", "left_semi").mapInArrow(shingle_batches, "key string, shingles array<long>")
+    sketches = hashed.mapInArrow(sketch_batches, "key binary, sketches array<long>").dropDuplicates(["key"])
+    sketches = materialize(sketches, "sketches")
+    each = sketches.select("key", F.explode("sketches").alias("sketch"))
+    shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
+    usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
+    texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
+    shingles = hashed.join(small(texts.select("key")), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
     shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
 
-    links = docs.sparkSession.createDataFrame([], "a string, b string, similarity double")
-    for found in find_links(members, shingles, similarity):
+    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
+    for found in find_links(texts, shingles, similarity):
         links = links.union(found)
-    links = links.select("a", "b").distinct()
     degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     components = connected_components(links).withColumnRenamed("node", "key")
     placed = rows.select("id", "key").join(components, "key", "left").join(degrees, "key", "left")

@@ -26,6 +26,8 @@ BROADCAST_ROWS = 200_000
 #: referred to; a hash counts as repeated if one of its places may.
 Places = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 PACKED = "bucket int, keys binary, counts binary, places binary, hashes binary"
+#: The places of a group of texts: `counts` has how many of them each text in `keys` has.
+REPLIES = "group int, keys array<long>, counts array<int>, places array<int>"
 
 
 def pieces(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
@@ -72,8 +74,25 @@ def pack(keys: np.ndarray, found: Places, buckets: int, wide: bool) -> pa.Record
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "keys", "counts", "places", "hashes"])
 
 
-def repeated_places(table: pa.Table, wide: bool) -> pa.Table:
-    """Per text of a bucket, the places whose hash occurs again at a place that may be referred to."""
+def cut(values: np.ndarray, new: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    """The values as lists, one from each position in `new` on."""
+    return pa.ListArray.from_arrays(np.append(new, len(values)).astype(np.int32), pa.array(values.astype(kind.to_pandas_dtype())))
+
+
+def sorted_places(keys: np.ndarray, places: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct places of texts with the group of each text, by group, text and place."""
+    group = ((keys.view(np.uint64) >> np.uint64(8)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((places, keys, group))
+    group, keys, places = group[order], keys[order], places[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]))[: len(keys)]
+    return group[new], keys[new], places[new]
+
+
+def repeated_places(table: pa.Table, wide: bool, groups: int) -> pa.Table:
+    """The places whose hash occurs again at a place that may be referred to, by group of texts.
+
+    Copies of a text have the same places, which are returned once.
+    """
 
     def read(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
@@ -87,18 +106,24 @@ def repeated_places(table: pa.Table, wide: bool) -> pa.Table:
     good = (sizes > 1) & (np.maximum.reduceat(places[order] & 1, starts) > 0)
     hit = np.zeros(len(order), bool)
     hit[order] = np.repeat(good, sizes)
-    text = np.repeat(np.arange(len(keys)), counts)[hit]
-    first = np.flatnonzero(np.diff(text, prepend=-1))
-    offsets = np.append(first, len(text)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, pa.array((places[hit] >> 1).astype(np.int32)))
-    return pa.table({"key": pa.array(keys[text[first]], pa.int64()), "places": lists})
-
-
-def as_runs(places: np.ndarray, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs that cover [place - before, place + after) for all places."""
-    places = np.unique(places)
-    breaks = np.flatnonzero(np.diff(places) > before + after)
-    return np.maximum(places[np.append(0, breaks + 1)] - before, 0), places[np.append(breaks, len(places) - 1)] + after
+    group, owner, place = sorted_places(np.repeat(keys, counts)[hit], places[hit] >> 1, groups)
+    text = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+    first = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(text, append=len(owner))
+    new = np.searchsorted(text, first)
+    lists = [cut(owner[text], new, pa.int64()), cut(sizes, new, pa.int32()), cut(place, first, pa.int32())]
+    return pa.table([pa.array(group[first], pa.int32()), *lists], ["group", "keys", "counts", "places"])
+
+
+def runs_of_places(table: pa.Table, before: int, after: int) -> pa.Table:
+    """For each text of a group, the runs that cover [place - before, place + after) for all its places."""
+    keys, counts, places = (np.concatenate([np.asarray(c.flatten()) for c in table.column(name).chunks]) for name in ("keys", "counts", "places"))
+    _, keys, places = sorted_places(np.repeat(keys, counts), places, 1)
+    other = np.append(True, keys[1:] != keys[:-1])
+    new = np.flatnonzero(other | np.append(True, np.diff(places) > before + after))
+    starts, ends = np.maximum(places[new] - before, 0), places[np.append(new[1:], len(places)) - 1] + after
+    text = np.flatnonzero(other[new])
+    return pa.table([pa.array(keys[new[text]]), cut(starts, text, pa.int32()), cut(ends, text, pa.int32())], ["key", "starts", "ends"])
 
 
 def find_repeated(
@@ -119,18 +144,14 @@ def find_repeated(
                     yield pack(np.asarray(piece.column("key")), found, buckets, wide)
 
     def receive(table: pa.Table) -> pa.Table:
-        return repeated_places(table, wide)
+        return repeated_places(table, wide, buckets)
 
-    def join_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [as_runs(np.asarray(x.values.flatten()), before, after) for x in batch.column("places")]
-            columns = [pa.array([r[i] for r in runs], pa.list_(pa.int32())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "starts", "ends"])
+    def join_runs(table: pa.Table) -> pa.Table:
+        return runs_of_places(table, before, after)
 
     packed = texts.mapInArrow(send, PACKED)
-    hits = packed.groupBy("bucket").applyInArrow(receive, "key long, places array<int>")
-    gathered = hits.groupBy("key").agg(F.collect_list("places").alias("places"))
-    return gathered.mapInArrow(join_runs, "key long, starts array<int>, ends array<int>")
+    hits = packed.groupBy("bucket").applyInArrow(receive, REPLIES)
+    return hits.groupBy("group").applyInArrow(join_runs, "key long, starts array<int>, ends array<int>")
 
 
 def bucket_count(texts: DataFrame, text_col: str = "text") -> int:

@@ -218,9 +218,9 @@ def keep_one_per_class(docs: DataFrame, similarity: float = 0.8, id_col: str = "
     row = F.xxhash64(docs[id_col], docs[text_col])
     rows = docs.select(F.struct(docs[id_col].alias("id"), row.alias("row")).alias("place"), docs[text_col].alias("text"))
     classes = near_duplicate_classes(rows, similarity, "place", "text")
-    repeated = classes.where("class_size > 1")
+    repeated = materialize(classes.where("class_size > 1"), "repeated")
     spare = repeated.where("place <> class_id or place is null").select(F.col("place.row").alias("__spare")).distinct()
     same = repeated.where("place = class_id").groupBy("place").count().where("count > 1").select(F.col("place.row").alias("__same"))
-    single = docs.join(spare, row == spare["__spare"], "left_anti")
-    twins = single.join(same, row == same["__same"], "left_semi").withColumn("__row", row).dropDuplicates(["__row"]).drop("__row")
-    return single.join(same, row == same["__same"], "left_anti").unionByName(twins)
+    single = docs.join(small(spare), row == spare["__spare"], "left_anti")
+    twins = single.join(small(same), row == same["__same"], "left_semi").withColumn("__row", row).dropDuplicates(["__row"]).drop("__row")
+    return single.join(small(same), row == same["__same"], "left_anti").unionByName(twins)

@@ -20,7 +20,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         joins = both.groupBy(F.col("a").alias("component")).agg(F.min("b").alias("to")).where("to < component")
-        joins = materialize(joins, "joins")
         # Follow one more step at once, which halves the length of chains.
         further = joins.select(F.col("component").alias("to"), F.col("to").alias("then"))
         joins = joins.join(further, "to", "left").select("component", F.coalesce("then", "to").alias("to"))

@@ -28,8 +28,12 @@ SHINGLE_WORDS = 5
 SKETCHES = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD
-#: A text, the text it is compared with, and the groups that both are in.
-PAIRS = "key binary, centre binary, groups array<struct<place:int,group:long>>"
+#: Texts meet in groups that share so many sketches in a row. One passage that many texts have
+#: puts them all in one group; those that are alike beyond it share longer runs as well.
+RUNS = (1, 2, 4)
+#: Sketches that a pair shares to be aligned. One at similarity 0.8 shares about 10 and has
+#: fewer than 3 three times in 100,000.
+SHARED = 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -127,53 +131,37 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, wanted: float) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
-def compare_with_centres(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
-    """`pairs` (columns key, centre, groups) with their similarity.
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) that connect similar texts, a bounded number per text.
 
-    Only the shingles of texts that are in a pair travel, once few enough are left.
+    `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
+    with. In each group everyone is paired with two texts: the most usual one, which has the
+    fewest changes of its own, and the one with the smallest key. The same texts tend to lead
+    all the groups they are in, so few different pairs arise.
     """
+    around = F.concat("sketches", "sketches")
+    runs = [F.xxhash64(F.lit(run), F.slice(around, place + 1, run)) for run in RUNS for place in range(SKETCHES)]
+    members = texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"))
+    leaders = members.groupBy("group").agg(F.max(F.struct("usual", "key"))["key"].alias("usual_one"), F.min("key").alias("least_one"))
+    led = members.join(leaders, "group").select("key", F.explode(F.array("usual_one", "least_one")).alias("leader"))
+    pairs = led.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    of_a, of_b = (small(texts.select(F.col("key").alias(c), F.col("sketches").alias(f"sketches_{c}"))) for c in "ab")
+    shared = F.size(F.array_intersect("sketches_a", "sketches_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").where(shared >= SHARED).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """The pairs whose texts align with a similarity of at least `wanted`."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.asarray(batch.column(c).values) for c in ("own", "other"))
-            i, j = (np.asarray(batch.column(c).offsets) for c in ("own", "other"))
+            left, right = (np.asarray(batch.column(c).values) for c in ("of_a", "of_b"))
+            i, j = (np.asarray(batch.column(c).offsets) for c in ("of_a", "of_b"))
             found = [aligned_similarity(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]], wanted) for k in range(batch.num_rows)]
-            columns = [batch.column(c) for c in ("key", "centre", "groups")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.float64())], ["key", "centre", "groups", "similarity"])
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(found) >= wanted - 1e-9))
 
-    own = shingles.withColumnRenamed("shingles", "own").join(small(pairs), "key")
-    centres = shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("other"))
-    centres = centres.join(small(pairs.select("centre").distinct()), "centre", "left_semi")
-    return own.join(centres, "centre").select("key", "centre", "groups", "own", "other").mapInArrow(run, f"{PAIRS}, similarity double")
-
-
-def find_links(texts: DataFrame, shingles: DataFrame, wanted: float) -> list[DataFrame]:
-    """Links that connect all similar texts that share a sketch, without comparing all pairs.
-
-    `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
-    with. In each sketch's group, everyone is compared with the most usual text: it has the
-    fewest changes of its own. Those that are unlike it part into smaller groups by their next
-    sketch, where similar texts stay together and texts with only a passage in common part.
-    So the number of rounds is bounded by that of the sketches, whatever the size of a group.
-    """
-    links = []
-    members = texts.select("key", "usual", F.posexplode("sketches").alias("place", "group"))
-    for _ in range(SKETCHES):
-        rank = F.struct("usual", "key")
-        centres = members.groupBy("group").agg(F.max(rank)["key"].alias("centre"))
-        led = members.join(centres, "group").where("key <> centre")
-        pairs = led.groupBy("key", "centre").agg(F.collect_list(F.struct("place", "group")).alias("groups"))
-        pairs = materialize(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        compared = materialize(compare_with_centres(pairs, shingles, wanted), "compared")
-        similar = F.col("similarity") >= wanted - 1e-9
-        links.append(compared.where(similar).select(F.col("key").alias("a"), F.col("centre").alias("b")))
-        unlike = compared.where(~similar).select("key", F.explode("groups").alias("at"))
-        place = (F.col("at.place") + 1) % SKETCHES
-        group = F.xxhash64("at.group", F.get("sketches", place))
-        members = unlike.join(texts, "key").select("key", "usual", place.alias("place"), group.alias("group"))
-    return links
+    of_a, of_b = (shingles.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    return of_a.join(small(pairs), "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a binary, b binary")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,12 +181,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
     usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
     texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
-    shingles = hashed.join(small(texts.select("key")), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
+    pairs = materialize(candidate_pairs(texts), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
     shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
-
-    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
-    for found in find_links(texts, shingles, similarity):
-        links = links.union(found)
+    links = materialize(similar_pairs(pairs, shingles, similarity), "similar")
     degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     components = connected_components(links).withColumnRenamed("node", "key")
     placed = rows.select("id", "key").join(components, "key", "left").join(degrees, "key", "left")

@@ -459,10 +459,10 @@ def retention_target_list(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, list[str]]:
-    """Wide slot table of all labelled sessions with split, fold and label; the
-    category vocabulary is fitted on training sessions only."""
+    """Wide slot table of all labelled sessions with split, fold and label; every
+    category value of the log has a slot, as in the standardised features."""
     split = _split(spark, table_dir)
-    vocab = encoding.fit_vocabulary(split.where(F.col("split") == "train"))
+    vocab = encoding.fit_vocabulary(split)
     labelled = split.withColumn(models.LABEL, F.col("churn").cast("double"))
     keep = ["userId", "sessionId", "churn", models.LABEL, "split", "fold"]
     wide, names = encoding.with_slots(labelled, vocab, keep)
@@ -476,8 +476,7 @@ def _train(wide: DataFrame) -> DataFrame:
 def logistic_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     """Coefficients of an unregularised logistic model fitted on the training sessions."""
     wide, names = _model_inputs(spark, table_dir)
-    model = models.fit(_train(wide), len(names), "logistic_regression")
-    return models.coefficients(model, names).select("name", "coefficient")
+    return models.unregularised_coefficients(_train(wide), names)
 
 
 def random_forest(spark: SparkSession, table_dir: str) -> DataFrame:

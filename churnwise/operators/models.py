@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,6 +236,27 @@ def coefficients(model: PipelineModel, names: list[str], intercept: bool = True)
     return _ranked(spark_of(), rows, "coefficient")
 
 
+def unregularised_coefficients(train: DataFrame, names: list[str]) -> DataFrame:
+    """`name` and `coefficient` of the best-fitting logistic model without a penalty.
+
+    The slots depend on each other (indicators of a category add up to one, counts to a
+    total), which keeps the optimiser far from the optimum for hundreds of iterations. So the
+    model is fitted on their principal components, which do not, and its coefficients are
+    turned back to the standardised slots. A slot that is constant in `train` gets 0.
+    """
+    assembler = VectorAssembler(inputCols=[f"slot_{i}" for i in range(len(names))], outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="slots", withMean=True, withStd=True)
+    rotation = PCA(k=len(names), inputCol="slots", outputCol="components")
+    rotated = Pipeline(stages=[assembler, scaler, rotation]).fit(train)
+    pca = rotated.stages[-1]
+    rank = max(1, sum(share > 1e-10 for share in pca.explainedVariance.toArray().tolist()))
+    slicer = VectorSlicer(inputCol="components", outputCol="features", indices=list(range(rank)))
+    model = classifier("logistic_regression").setTol(1e-9).fit(slicer.transform(rotated.transform(train)))
+    values = pca.pc.toArray()[:, :rank] @ model.coefficients.toArray()
+    rows = [*zip(names, values.tolist(), strict=True), ("intercept", float(model.intercept))]
+    return train.sparkSession.createDataFrame(rows, "name string, coefficient double")
+
+
 def importances(model: PipelineModel, names: list[str]) -> DataFrame:
     """Feature importances of a fitted tree ensemble, one row per slot."""
     values = list(model.stages[-1].featureImportances.toArray())

@@ -1,5 +1,6 @@
 """Classifiers on small tables with a known answer."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,30 @@ def test_importance_ranks_slots_only(spark):
     ranked = models.coefficients(models.fit(toy(spark), 3), names, intercept=False).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == [1, 2, 3]
     assert ranked[0]["name"] == "signal"
+
+
+def log_loss(slots, label, weights):
+    margin = slots @ weights
+    return np.mean(np.logaddexp(0.0, margin) - label * margin)
+
+
+def test_unregularised_fit_reaches_the_smallest_log_loss(spark):
+    # Made-up rows: slots that add up to another one, nearly equal slots and a constant.
+    random = np.random.default_rng(5)
+    a, b, c = random.normal(size=(3, 2000))
+    slots = np.column_stack([a, b, a + b, c, c + 0.003 * random.normal(size=2000), np.ones(2000)])
+    label = (random.random(2000) < 1 / (1 + np.exp(2 - a + 2 * b - 0.5 * c))).astype(float)
+    names = [f"s{i}" for i in range(6)]
+    rows = np.column_stack([label, slots]).tolist()
+    data = spark.createDataFrame(rows, ["label", *[f"slot_{i}" for i in range(6)]])
+    got = {r["name"]: r["coefficient"] for r in models.unregularised_coefficients(data, names).collect()}
+    assert set(got) == {*names, "intercept"} and got["s5"] == pytest.approx(0.0)
+
+    scaled = (slots - slots.mean(0)) / np.maximum(slots.std(0, ddof=1), 1e-9)
+    design = np.column_stack([scaled, np.ones(2000)])
+    best = np.zeros(7)
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-design @ best))
+        best -= np.linalg.pinv(design.T @ (design * (p * (1 - p))[:, None])) @ (design.T @ (p - label))
+    found = np.array([got[n] for n in [*names, "intercept"]])
+    assert log_loss(design, label, found) <= log_loss(design, label, best) * 1.001

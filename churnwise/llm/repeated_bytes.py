@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.exchange import PIECE, Places, bucket_count, find_repeated, pieces, small
+from churnwise.llm.exchange import PIECE, Places, bucket_count, cut, find_repeated, pieces, small
 from churnwise.llm.near_duplicates import ODD, mix
 from churnwise.llm.repeated_passages import inside_runs
 from churnwise.llm.texts import bind
@@ -29,6 +29,8 @@ ANCHOR = 48
 #: Strings per segment at most, so that segments stay short in texts of one repeated byte.
 SEGMENT_STRINGS = 150
 SEGMENTS = "bucket int, id long, key long, start int, count int, anchor long, periodic boolean, segment binary"
+#: The spans of a group of texts, each with the id and key of its text.
+SPANS = "group int, ids array<long>, keys array<long>, starts array<int>, ends array<int>"
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -95,7 +97,7 @@ def segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch
     seen = np.append(0, np.cumsum(found.ranked[inside] == np.repeat(anchor[new], reach)))
     periodic = seen[ends] - seen[ends - reach] > 1
     data = found.bytes.tobytes()
-    cut = [data[a : a + n + length - 1] for a, n in zip(at[new].tolist(), counts.tolist(), strict=True)]
+    parts = [data[a : a + n + length - 1] for a, n in zip(at[new].tolist(), counts.tolist(), strict=True)]
     owner = pa.array(text[new])
     return pa.RecordBatch.from_arrays(
         [
@@ -106,7 +108,7 @@ def segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch
             pa.array(counts.astype(np.int32)),
             pa.array(anchor[new].view(np.int64)),
             pa.array(periodic),
-            pa.array(cut, pa.binary()),
+            pa.array(parts, pa.binary()),
         ],
         ["bucket", "id", "key", "start", "count", "anchor", "periodic", "segment"],
     )
@@ -169,8 +171,19 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
             stack.append((depth, first, byte))
 
 
-def later_repeats(table: pa.Table, length: int) -> pa.Table:
-    """Spans of a bucket's segments that also occur earlier: by id, then by place in the text."""
+def joined_spans(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The spans by id, key and start, joined where those of a text overlap or touch."""
+    order = np.lexsort((starts, keys, ids))
+    ids, keys = ids[order], keys[order]
+    apart = np.append(False, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))[: len(ids)].cumsum() << 32
+    begin, reached = starts[order] + apart, np.maximum.accumulate(ends[order] + apart)
+    new = np.flatnonzero(np.append(True, begin[1:] > reached[:-1])[: len(ids)])
+    last = np.append(new[1:], len(ids))[: len(new)] - 1
+    return ids[new], keys[new], (begin - apart)[new], (reached - apart)[last]
+
+
+def later_repeats(table: pa.Table, length: int, groups: int) -> pa.Table:
+    """Spans of a bucket's segments that also occur earlier (by id, then by place), by group of texts."""
     ids, keys, starts, counts = (table.column(c).to_numpy() for c in ("id", "key", "start", "count"))
     encoded = table.column("segment").combine_chunks().dictionary_encode()
     strings, code = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
@@ -195,27 +208,22 @@ def later_repeats(table: pa.Table, length: int) -> pa.Table:
     owner = np.concatenate([copies, earliest[segment[at]]])
     begin = np.concatenate([starts[copies], starts[earliest[segment[at]]] + offset[at]])
     end = np.concatenate([starts[copies] + counts[copies] + length - 1, begin[len(copies) :] + reach[at]])
-    order = np.lexsort((begin, keys[owner], ids[owner]))
-    owner, begin, end = owner[order], begin[order], end[order]
-    new = np.flatnonzero((np.diff(ids[owner], prepend=0) != 0) | (np.diff(keys[owner], prepend=0) != 0) | (np.arange(len(owner)) == 0))
-    offsets = np.append(new, len(owner)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (begin, end)]
-    return pa.table([pa.array(ids[owner[new]]), pa.array(keys[owner[new]]), *lists], ["id", "key", "starts", "ends"])
-
-
-def merge_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists of spans joined where they overlap or touch."""
-    for batch in batches:
-        merged: tuple[list, list] = ([], [])
-        for all_starts, all_ends in zip(batch.column("starts"), batch.column("ends"), strict=True):
-            starts, ends = (np.asarray(x.values.flatten()) for x in (all_starts, all_ends))
-            order = np.argsort(starts, kind="stable")
-            starts, reached = starts[order], np.maximum.accumulate(ends[order])
-            new = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
-            merged[0].append(starts[new])
-            merged[1].append(reached[np.append(new[1:] - 1, len(starts) - 1)])
-        columns = [pa.array(x, pa.list_(pa.int32())) for x in merged]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), *columns], ["id", "key", "starts", "ends"])
+    spans = joined_spans(ids[owner], keys[owner], begin, end)
+    group = (mix(spans[0].view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    lists = [cut(x[order], first, kind) for x, kind in zip(spans, kinds, strict=True)]
+    return pa.table([pa.array(group[order][first]), *lists], ["group", "ids", "keys", "starts", "ends"])
+
+
+def spans_of_texts(table: pa.Table) -> pa.Table:
+    """The joined spans of each text in a group."""
+    columns = (np.concatenate([np.asarray(c.flatten()) for c in table.column(name).chunks]) for name in ("ids", "keys", "starts", "ends"))
+    ids, keys, starts, ends = joined_spans(*columns)
+    text = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))[: len(ids)])
+    lists = [cut(x, text, pa.int32()) for x in (starts, ends)]
+    return pa.table([pa.array(ids[text]), pa.array(keys[text]), *lists], ["id", "key", "starts", "ends"])
 
 
 def find_later_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -228,21 +236,19 @@ def find_later_repeats(texts: DataFrame, length: int) -> DataFrame:
     def anchors(batch: pa.RecordBatch) -> Places:
         return anchor_places(batch, length)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
                 yield segments(piece, length, buckets)
 
     def compare(table: pa.Table) -> pa.Table:
-        return later_repeats(table, length)
+        return later_repeats(table, length, buckets)
 
-    spans = "id long, key long, starts array<int>, ends array<int>"
     hits = find_repeated(texts, anchors, buckets, before=length - ANCHOR, after=1, content="text")
     hits = materialize(hits, "anchor-hits")
-    gathered = texts.join(small(hits), "key").mapInArrow(cut, SEGMENTS)
-    found = gathered.groupBy("bucket").applyInArrow(compare, spans)
-    lists = found.groupBy("id", "key").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
-    return lists.mapInArrow(merge_spans, spans)
+    gathered = texts.join(small(hits), "key").mapInArrow(gather, SEGMENTS)
+    found = gathered.groupBy("bucket").applyInArrow(compare, SPANS)
+    return found.groupBy("group").applyInArrow(spans_of_texts, "id long, key long, starts array<int>, ends array<int>")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -104,7 +104,7 @@ money AS (
     CAST(10 * (tp + fp) AS DOUBLE) AS offer_spend,
     CAST(15 * tn + (15 - 10) * (tp + fp) AS DOUBLE) AS revenue_with_offers,
     CAST(15 * (tn + fp) AS DOUBLE) AS revenue_without_offers
-  FROM metrics_f1
+  FROM report_metrics_f1
 )
 SELECT modelVersion, target, threshold, tp, fp, tn, fn, precision, recall, f1, short_term_benefit,
   lifetime_benefit, offer_spend, revenue_with_offers, revenue_without_offers,

@@ -1,8 +1,9 @@
 """Quality rules: does a text look like the texts of its language?
 
 Each text is reduced to two histograms, over classes of characters and over common words.
-The mean histograms of all texts of a language that pass the basic rules are the language's
-reference. A text is rejected if the Jensen-Shannon distance between one of its
+The language's reference has, for each class and word, the median over all texts of the
+language that pass the basic rules: unlike a mean, it stays with the ordinary texts when a
+large minority is junk. A text is rejected if the Jensen-Shannon distance between one of its
 histograms and the reference is too large.
 """
 
@@ -139,11 +140,13 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     measured = measured.withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
-    means = [
-        F.array(*[F.avg(F.col(shares)[i]) for i in range(size)]).alias(f"usual_{shares}")
-        for shares, size in (("character_shares", 6), ("word_shares", len(COMMON_WORDS) + 1))
+    # The median counts distinct values; rounding bounds their number however many texts there are.
+    medians = [
+        F.array(*[F.median(F.round(F.col(name)[i], 4)) for i in range(size)]).alias(name)
+        for name, size in (("character_shares", 6), ("word_shares", len(COMMON_WORDS) + 1))
     ]
-    references = measured.where(~F.col("base_failed")).groupBy("lang").agg(*means)
+    references = measured.where(~F.col("base_failed")).groupBy("lang").agg(*medians)
+    references = references.select("lang", *[bind(F.col(c), shares).alias(f"usual_{c}") for c in ("character_shares", "word_shares")])
     compared = measured.join(references, "lang", "left").select(
         "*",
         jensen_shannon(F.col("character_shares"), F.col("usual_character_shares")).alias("character_distance"),

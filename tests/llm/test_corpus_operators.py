@@ -175,6 +175,13 @@ def test_quality_measures_equal_brute_force(docs):
             assert row["base_failed"] and not row["kept"]
 
 
+def test_a_third_of_junk_does_not_move_the_reference(spark):
+    # Made-up junk: words with symbols behind them.
+    rows = [(i, prose(400), "xx") for i in range(40)] + [(100 + i, prose(400).replace(" ", "%%% "), "xx") for i in range(20)]
+    verdicts = quality.assess(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in verdicts if r["kept"]} == set(range(40))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.assess(none).count() == 0

@@ -3,7 +3,8 @@
 Markup is stripped to one line per block element. Text lengths summed over a sliding window
 of lines surge where the article begins and dive where it ends; the text between is kept,
 up to the edges of the elements that hold the surge and the dive. Elements that by name or
-by class are menus, headers, footers, adverts, forms, scripts or comments have no lines.
+by class are menus, headers, footers, adverts, forms, scripts or comments have no lines,
+unless they hold the article itself.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ WINDOW = 3
 SURGE = 0.2
 
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
-ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 CONTAINERS = set("article main section div header footer nav aside form ul ol dl table td th body blockquote figure menu dialog head select button".split())
@@ -35,27 +37,89 @@ SIDE_WORDS = set(
     " breadcrumb breadcrumbs comment comments respond replies discussion login search complementary contentinfo".split()
 )
 HEADER_WORDS = {"header", "masthead", "topbar"}
+#: Inside an article other ids are anchors of its sections.
+COMMENT_IDS = {"comments", "respond"}
+#: Share of the page's text outside links beyond which an element is no side element after all:
+#: if its name says so as a whole ("cookie-notice"), and if only a part does ("with-sidebar").
+MOST_BY_NAME, MOST_BY_PART = 0.9, 0.5
+
+
+class Element(NamedTuple):
+    name: str
+    parent: int
+    attributes: str
+
+
+def side_limit(element: Element, in_article: bool) -> float:
+    """Share of the page's text up to which the element is beside the article; 0 if it is not."""
+    if element.name in SIDE_ELEMENTS or element.name == "header" and not in_article:
+        return MOST_BY_PART if element.name == "form" else 1.0
+    if element.name in ("", "article", "main", "body"):
+        return 0.0
+    side_words = SIDE_WORDS if in_article else SIDE_WORDS | HEADER_WORDS
+    limit = 0.0
+    for kind, *values in ATTRIBUTE.findall(element.attributes):
+        for name in "".join(values).lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if in_article and kind.lower() == "id" and name not in COMMENT_IDS:
+                continue
+            if words and words <= side_words:
+                return MOST_BY_NAME
+            if words & side_words and not in_article:
+                limit = MOST_BY_PART
+    return limit
+
+
+def side_elements(elements: list[Element], lines: list[tuple[int, str, int]]) -> list[bool]:
+    """For each element, whether it is beside the article or inside an element that is."""
+    sizes = [0] * len(elements)
+    for holder, _, size in lines:
+        sizes[holder] += size
+    own_sizes = sizes.copy()
+    has_article = [e.name == "article" for e in elements]
+    for i in range(len(elements) - 1, 0, -1):  # parents come before their children
+        sizes[elements[i].parent] += sizes[i]
+        has_article[elements[i].parent] |= has_article[i]
+    in_article, side, inside = [False], [False], [False]
+    for i, element in enumerate(elements[1:], 1):
+        limit = side_limit(element, in_article[element.parent])
+        side.append(limit > 0 and sizes[i] <= limit * sizes[0])
+        inside.append(side[i] or inside[element.parent])
+        in_article.append(in_article[element.parent] or element.name == "article" or element.name == "main" and not has_article[i])
+    outside = sum(size for size, hidden in zip(own_sizes, inside, strict=True) if not hidden)
+    for name in ("main", "article"):
+        found = [i for i, e in enumerate(elements) if e.name == name]
+        # Teasers and comments can be articles too: the article is the only one, or outweighs the rest.
+        if found and all(inside[i] for i in found):
+            at = max(found, key=lambda i: sizes[i])
+            if len(found) == 1 or sizes[at] > outside:
+                while at:
+                    side[at], at = False, elements[at].parent
+    for i, element in enumerate(elements[1:], 1):
+        inside[i] = side[i] or inside[element.parent]
+    return inside
 
 
 def lines_of(page: str) -> list[tuple[int, str, int]]:
     """Blocks outside side elements: number of their container, text, and length outside links."""
     lines: list[tuple[int, str, int]] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # element, number, whether it is beside the article
+    elements = [Element("", 0, "")]
+    stack = [0]  # numbers of the open elements
     parts: list[str] = []
-    linked, in_link, count, at = 0, False, 0, 0
+    linked, in_link, at = 0, False, 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((stack[-1][1], text, max(len(text) - linked, 0)))
+            lines.append((stack[-1], text, max(len(text) - linked, 0)))
         parts.clear()
         linked = 0
 
     while at < len(page):
         opened = page.find("<", at)
         text = page[at : opened if opened >= 0 else len(page)]
-        if text and not stack[-1][2]:
+        if text:
             parts.append(text)
             linked += len(text) * in_link
         if opened < 0:
@@ -70,8 +134,7 @@ def lines_of(page: str) -> list[tuple[int, str, int]]:
             continue
         tag = TAG.match(page, opened)
         if not tag:  # a bare "<" is text
-            if not stack[-1][2]:
-                parts.append("<")
+            parts.append("<")
             at = opened + 1
             continue
         at, closing, name = tag.end(), tag[1], tag[2].lower()
@@ -88,18 +151,15 @@ def lines_of(page: str) -> list[tuple[int, str, int]]:
             continue
         end_line()
         if closing:
-            places = [i for i, x in enumerate(stack) if x[0] == name]
+            places = [i for i, x in enumerate(stack) if elements[x].name == name]
             if places:
                 del stack[places[-1] :]
         elif not tag[3].endswith("/"):
-            count += 1
-            words = {w for m in ATTRIBUTE.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            in_article = any(x[0] in ("article", "main") for x in stack)
-            side = name in SIDE_ELEMENTS or bool(words & SIDE_WORDS) and name not in ("article", "main", "body")
-            side = side or not in_article and (name == "header" or bool(words & HEADER_WORDS) and name != "body")
-            stack.append((name, count, side or stack[-1][2]))
+            elements.append(Element(name, stack[-1], tag[3]))
+            stack.append(len(elements) - 1)
     end_line()
-    return lines
+    side = side_elements(elements, lines)
+    return [line for line in lines if not side[line[0]]]
 
 
 def main_text(page: str) -> str:

@@ -110,6 +110,16 @@ def test_main_text_leaves_out_side_elements(spark):
     assert [r["text"] for r in extract_main_text(rows).collect()] == ["", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content with-sidebar'", "form action='/'", "div class='sidebar'", "div id='page' class='has-header'"])
+def test_an_element_around_the_article_is_no_side_element(wrapper):
+    article = "<h1>Title</h1><p>A paragraph of the article.</p><section id='discussion'><p>What it means.</p></section>"
+    side = "<div class='sidebar'><p>Other news.</p></div><div id='comments'><article><p>First comment!</p></article></div>"
+    page = f"<body><nav>Home</nav><{wrapper}><article>{article}</article>{side}</{wrapper.split()[0]}><footer>End</footer></body>"
+    assert main_text(page) == "Title A paragraph of the article. What it means."
+    page = f"<body><nav>Home</nav><{wrapper}>{article.replace('section', 'div').replace('discussion', 'meaning')}</{wrapper.split()[0]}></body>"
+    assert main_text(page) == "Title A paragraph of the article. What it means."
+
+
 def test_items_inside_long_documents_are_found(spark):
     items = [(i, prose(30)) for i in range(20)] + [(99, "too short"), (98, None)]
     rows = [(i, prose(2000) + " " + text.upper() + "! " + prose(500)) for i, text in items[:10]]

@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to one line per block element. Text lengths summed over a sliding window
-of lines surge where the article begins and dive where it ends; the text between is kept,
-up to the edges of the elements that hold the surge and the dive. Elements that by name or
+of lines surge where the article begins and dive where it ends. That locates the article: the
+<article> or <main> element around both or, without one, the largest element around them that
+holds no menu, header or footer of the page. All its text is kept. Elements that by name or
 by class are menus, headers, footers, adverts, forms, scripts or comments have no lines,
 unless they hold the article itself.
 """
@@ -100,8 +101,11 @@ def side_elements(elements: list[Element], lines: list[tuple[int, str, int]]) ->
     return inside
 
 
-def lines_of(page: str) -> list[tuple[int, str, int]]:
-    """Blocks outside side elements: number of their container, text, and length outside links."""
+def lines_of(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
+    """The containers of a page, and its blocks outside side elements.
+
+    A block is the number of its container, its text, and the length of that outside links.
+    """
     lines: list[tuple[int, str, int]] = []
     elements = [Element("", 0, "")]
     stack = [0]  # numbers of the open elements
@@ -159,11 +163,40 @@ def lines_of(page: str) -> list[tuple[int, str, int]]:
             stack.append(len(elements) - 1)
     end_line()
     side = side_elements(elements, lines)
-    return [line for line in lines if not side[line[0]]]
+    return elements, [line for line in lines if not side[line[0]]]
+
+
+def path_to(elements: list[Element], at: int) -> list[int]:
+    """The element and all around it, outermost first."""
+    path = [at]
+    while at:
+        at = elements[at].parent
+        path.append(at)
+    return path[::-1]
+
+
+def article_element(elements: list[Element], lines: list[tuple[int, str, int]], first: int, last: int) -> int:
+    """The element that holds the whole article, of which lines `first` to `last` are a part."""
+    path = path_to(elements, lines[first][0])
+    for holder in {holder for holder, _, _ in lines[first : last + 1]}:
+        path = [a for a, b in zip(path, path_to(elements, holder), strict=False) if a == b]
+    for name in ("article", "main"):
+        for at in path:
+            if elements[at].name == name:
+                return at
+    framed = {0}  # elements that hold a menu, header or footer of the page; the article may have its own between
+    heads = [e.parent for e in elements if e.name in ("nav", "header")]
+    feet = [e.parent for e in elements if e.name in ("nav", "footer")]
+    for holder in heads[:1] + feet[-1:]:
+        framed.update(path_to(elements, holder))
+    for i in range(len(lines) - WINDOW + 1):  # lines of links in a row are a menu
+        if not any(size for _, _, size in lines[i : i + WINDOW]):
+            framed.update(path_to(elements, elements[lines[i][0]].parent))
+    return next((at for at in path if at not in framed), path[-1])
 
 
 def main_text(page: str) -> str:
-    lines = lines_of(page)
+    elements, lines = lines_of(page)
     sums = [sum(n for _, _, n in lines[i : i + WINDOW]) for i in range(len(lines))]
     if not sums:
         return ""
@@ -178,14 +211,17 @@ def main_text(page: str) -> str:
         if i - last > WINDOW:
             break
         last = i
-    while not lines[first][2] and first < last:  # a window may begin with lines of links only
-        first += 1
     last = min(last + WINDOW - 1, len(lines) - 1)
-    while last > first and lines[last][0] != lines[peak][0] and not lines[last][2]:
+    # A window may reach beyond the article; one of its lines has a third of its text at least.
+    while first < last and lines[first][2] * WINDOW < SURGE * max(sums):
+        first += 1
+    while first < last and lines[last][2] * WINDOW < SURGE * max(sums):
         last -= 1
-    holders = {lines[first][0], lines[last][0]}
-    inside = [i for i, (holder, _, _) in enumerate(lines) if holder in holders]
-    return " ".join(text for _, text, _ in lines[min(inside[0], first) : max(inside[-1], last) + 1])
+    article = article_element(elements, lines, first, last)
+    inside = [i == article for i in range(len(elements))]
+    for i, element in enumerate(elements[1:], 1):
+        inside[i] |= inside[element.parent]
+    return " ".join(text for holder, text, _ in lines if inside[holder])
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

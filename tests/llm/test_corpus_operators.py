@@ -120,6 +120,14 @@ def test_an_element_around_the_article_is_no_side_element(wrapper):
     assert main_text(page) == "Title A paragraph of the article. What it means."
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_short_paragraphs_far_from_the_longest_are_kept(element):
+    texts = [prose(20) for _ in range(5)] + [prose(1000)] + [prose(20) for _ in range(5)]
+    paragraphs = "".join(f"<div><p>{t}</p></div>" for t in texts)
+    page = f"<body><nav>Home</nav><div><a href='/'>Start</a></div><{element}><header>By us</header>{paragraphs}</{element}><div>Imprint</div><footer>End</footer></body>"
+    assert main_text(page).removeprefix("By us ") == " ".join(texts)
+
+
 def test_items_inside_long_documents_are_found(spark):
     items = [(i, prose(30)) for i in range(20)] + [(99, "too short"), (98, None)]
     rows = [(i, prose(2000) + " " + text.upper() + "! " + prose(500)) for i, text in items[:10]]

@@ -4,6 +4,8 @@ A text is its sequence of five-word shingles, each labelled with its occurrence
 of several random orders picks the two smallest labelled shingles and keeps them in the order
 of the text; texts that share such a pair are candidates. Unlike a plain MinHash this notices
 when passages have changed places. Candidates are verified by aligning their shingles.
+In a group of candidates each is compared with two of them only. Where texts are unlike those
+two, they are compared again with texts that share shingles which the two do not have.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ RUNS = (1, 2, 4)
 #: Sketches that a pair shares to be aligned. One at similarity 0.8 shares about 10 and has
 #: fewer than 3 three times in 100,000.
 SHARED = 3
+#: Shingles by which texts meet that are compared again, the smallest of those not in the other text.
+BEYOND = 64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -131,17 +135,33 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, wanted: float) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) that connect similar texts, a bounded number per text.
+def sketch_groups(texts: DataFrame) -> DataFrame:
+    """The groups of each text: `key`, `usual` and `group`."""
+    around = F.concat("sketches", "sketches")
+    runs = [F.xxhash64(F.lit(run), F.slice(around, place + 1, run)) for run in RUNS for place in range(SKETCHES)]
+    return texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"))
+
+
+def groups_beyond(compared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Groups of texts that were compared with the same text and share a shingle it does not have.
+
+    Only texts that some text was unlike can hide a link between others.
+    """
+    sides = [F.struct(F.col(x).alias("leader"), F.col(y).alias("key"), "similar", F.col(f"beyond_{y}").alias("beyond")) for x, y in ("ab", "ba")]
+    each = compared.select(F.explode(F.array(*sides)).alias("side")).select("side.*")
+    hiding = each.groupBy("leader").agg(F.count("*").alias("texts"), F.min("similar").alias("all_similar")).where("texts > 1 and not all_similar")
+    met = each.join(small(hiding.select("leader")), "leader", "left_semi").select("key", "leader", F.explode("beyond").alias("shingle"))
+    return met.select("key", F.xxhash64("leader", "shingle").alias("group")).join(small(texts.select("key", "usual")), "key")
+
+
+def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) that connect similar texts, a bounded number per text and group.
 
     `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
-    with. In each group everyone is paired with two texts: the most usual one, which has the
+    with; `members` has the groups. In each group everyone is paired with two texts: the most usual one, which has the
     fewest changes of its own, and the one with the smallest key. The same texts tend to lead
     all the groups they are in, so few different pairs arise.
     """
-    around = F.concat("sketches", "sketches")
-    runs = [F.xxhash64(F.lit(run), F.slice(around, place + 1, run)) for run in RUNS for place in range(SKETCHES)]
-    members = texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"))
     leaders = members.groupBy("group").agg(F.max(F.struct("usual", "key"))["key"].alias("usual_one"), F.min("key").alias("least_one"))
     led = members.join(leaders, "group").select("key", F.explode(F.array("usual_one", "least_one")).alias("leader"))
     pairs = led.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
@@ -150,18 +170,29 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").where(shared >= SHARED).select("a", "b")
 
 
-def similar_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
-    """The pairs whose texts align with a similarity of at least `wanted`."""
+def beyond(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest shingles of `a` that `b` does not have."""
+    return np.sort(np.setdiff1d(a, b, assume_unique=True))[:BEYOND]
+
+
+def compare_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """For each pair, whether its texts align with a similarity of at least `wanted`.
+
+    `beyond_a` and `beyond_b` have shingles of one text that the other does not have.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.asarray(batch.column(c).values) for c in ("of_a", "of_b"))
             i, j = (np.asarray(batch.column(c).offsets) for c in ("of_a", "of_b"))
-            found = [aligned_similarity(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]], wanted) for k in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(np.array(found) >= wanted - 1e-9))
+            texts = [(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]) for k in range(batch.num_rows)]
+            similar = pa.array([aligned_similarity(a, b, wanted) >= wanted - 1e-9 for a, b in texts], pa.bool_())
+            rests = [pa.array([beyond(*x) for x in side], pa.list_(pa.int64())) for side in (texts, [(b, a) for a, b in texts])]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), similar, *rests], ["a", "b", "similar", "beyond_a", "beyond_b"])
 
     of_a, of_b = (shingles.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    return of_a.join(small(pairs), "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a binary, b binary")
+    both = of_a.join(small(pairs), "a").join(of_b, "b").select("a", "b", "of_a", "of_b")
+    return both.mapInArrow(run, "a binary, b binary, similar boolean, beyond_a array<long>, beyond_b array<long>")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,11 +212,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
     usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
     texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
-    pairs = materialize(candidate_pairs(texts), "pairs")
+    pairs = materialize(candidate_pairs(texts, sketch_groups(texts)), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
     shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
-    links = materialize(similar_pairs(pairs, shingles, similarity), "similar")
+    compared = materialize(compare_pairs(pairs, shingles, similarity), "compared")
+    while not pairs.isEmpty():
+        again = candidate_pairs(texts, materialize(groups_beyond(compared, texts), "groups"))
+        pairs = materialize(again.join(small(compared.select("a", "b")), ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(materialize(compare_pairs(pairs, shingles, similarity), "compared"))
+    links = compared.where("similar").select("a", "b")
     degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     components = connected_components(links).withColumnRenamed("node", "key")
     placed = rows.select("id", "key").join(components, "key", "left").join(degrees, "key", "left")

@@ -182,6 +182,18 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(map(sorted, (c for c in classes.values() if None not in c))) == [[1, 2], [3, 4], [5], [6, 7]]
 
 
+def test_pairs_are_found_among_texts_with_a_long_common_passage(spark):
+    def words(n):
+        return " ".join(f"w{random.getrandbits(40)}" for _ in range(n))
+
+    common, rows = words(260), []
+    for pair in range(600):
+        shared = words(15)
+        rows += [(2 * pair + i, f"{common} {shared} {words(30)}") for i in range(2)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_quality_measures_equal_brute_force(docs):
     for text, row in by_text(quality.assess(docs), docs):
         words, places = WORD.findall(text), defaultdict(list)

@@ -14,10 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, sampling, sessions
+from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, monitoring, paths
+from churnwise.operators import sampling, sessions, subscriptions
 from churnwise.sources.log import read_table, table_path
 from churnwise.streaming import alerts, feed_stream, session_stream
-from churnwise.plans import ingest, labelled_sessions, retention, scoring, study, upsert, validation
+from churnwise.plans import backtest, ingest, labelled_sessions, offers, retention, scoring, study, upsert, validation
 from churnwise.sources.schema import LOG_COLUMNS
 from churnwise.sources.tables import (
     fingerprint,
@@ -236,6 +237,29 @@ def churn_labels_after(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+# --- subscriptions ------------------------------------------------------------
+
+
+def subscription_periods(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each account's unbroken periods on the free and the paid tier, and how each ended."""
+    return subscriptions.subscription_periods(_log(spark, table_dir))
+
+
+def subscriber_movements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Paying accounts that joined, returned, downgraded and cancelled per week, and the revenue left."""
+    return subscriptions.subscriber_movements(_log(spark, table_dir))
+
+
+def subscriber_survival(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of paying accounts still subscribed after each month of tenure."""
+    return subscriptions.subscriber_survival(_log(spark, table_dir))
+
+
+def session_page_paths(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Steps between pages, with the sessions of cancelling and of staying accounts that make them."""
+    return paths.session_page_paths(materialize(cleaning.clean_events(_log(spark, table_dir)), "clean"))
+
+
 # --- evaluation of deployed-model scores ---------------------------------------
 
 
@@ -332,6 +356,21 @@ def approx_threshold_for_recall(spark: SparkSession, table_dir: str) -> DataFram
     return metrics.approx_threshold_for_recall(metrics.approx_roc_points(_curve(spark, table_dir)))
 
 
+def churn_score_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each week's scores have moved from the model version's first week, and whether to retrain it."""
+    return monitoring.score_drift(_scores(spark, table_dir))
+
+
+def churn_score_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The observed churn rate that each score of a model version stands for."""
+    return monitoring.score_calibration(_scores(spark, table_dir))
+
+
+def account_offer_pricing(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A retention offer for every scored account, from its churn probability and its own lifetime value."""
+    return offers.account_offers(_scores(spark, table_dir), _log(spark, table_dir))
+
+
 # --- labelled sessions, splits and folds ----------------------------------------
 
 
@@ -555,6 +594,11 @@ def churn_probability(spark: SparkSession, table_dir: str) -> DataFrame:
     return models.score(model, wide.where(F.col("split") == "test")).select("userId", "sessionId", "probability_1")
 
 
+def churn_backtest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How well a model fitted anew each week would have told which sessions lead to a cancellation."""
+    return backtest.churn_backtest(_log(spark, table_dir))
+
+
 # --- the JSON feed -----------------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ Evaluation reuses the exact metrics of ``metrics`` on the predictions.
 from __future__ import annotations
 
 import itertools
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,6 +30,9 @@ SEED = 42
 LABEL = "label"
 MODEL_KINDS = ["logistic_regression", "random_forest", "gradient_boosted_trees"]
 
+# The library that finds principal components on Spark's driver fails when two fits use it at once.
+ROTATION_LOCK = threading.Lock()
+
 # Tuning grid of the logistic model: 3 x 2 x 3 = 18 settings, in this order.
 REG_PARAMS = [0.0, 0.01, 0.1]
 ELASTIC_NET_PARAMS = [0.0, 0.5]
@@ -236,24 +240,36 @@ def coefficients(model: PipelineModel, names: list[str], intercept: bool = True)
     return _ranked(spark_of(), rows, "coefficient")
 
 
-def unregularised_coefficients(train: DataFrame, names: list[str]) -> DataFrame:
-    """`name` and `coefficient` of the best-fitting logistic model without a penalty.
+def unregularised_model(train: DataFrame, n_slots: int) -> PipelineModel:
+    """The best-fitting logistic model without a penalty.
 
     The slots depend on each other (indicators of a category add up to one, counts to a
     total), which keeps the optimiser far from the optimum for hundreds of iterations. So the
-    model is fitted on their principal components, which do not, and its coefficients are
-    turned back to the standardised slots. A slot that is constant in `train` gets 0.
+    model is fitted on their principal components, which do not.
     """
-    assembler = VectorAssembler(inputCols=[f"slot_{i}" for i in range(len(names))], outputCol="raw_features")
+    assembler = VectorAssembler(inputCols=[f"slot_{i}" for i in range(n_slots)], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="slots", withMean=True, withStd=True)
-    rotation = PCA(k=len(names), inputCol="slots", outputCol="components")
-    rotated = Pipeline(stages=[assembler, scaler, rotation]).fit(train)
-    pca = rotated.stages[-1]
-    rank = max(1, sum(share > 1e-10 for share in pca.explainedVariance.toArray().tolist()))
+    rotation = PCA(k=n_slots, inputCol="slots", outputCol="components")
+    with ROTATION_LOCK:
+        rotated = Pipeline(stages=[assembler, scaler, rotation]).fit(train)
+    rank = max(1, sum(share > 1e-10 for share in rotated.stages[-1].explainedVariance.toArray().tolist()))
     slicer = VectorSlicer(inputCol="components", outputCol="features", indices=list(range(rank)))
     model = classifier("logistic_regression").setTol(1e-9).fit(slicer.transform(rotated.transform(train)))
-    values = pca.pc.toArray()[:, :rank] @ model.coefficients.toArray()
-    rows = [*zip(names, values.tolist(), strict=True), ("intercept", float(model.intercept))]
+    return PipelineModel(stages=[*rotated.stages, slicer, model])
+
+
+def slot_weights(model: PipelineModel) -> list[float]:
+    """The coefficients of ``unregularised_model`` turned back to the standardised slots."""
+    _, _, rotation, _, logistic = model.stages
+    weights = logistic.coefficients.toArray()
+    return (rotation.pc.toArray()[:, : len(weights)] @ weights).tolist()
+
+
+def unregularised_coefficients(train: DataFrame, names: list[str]) -> DataFrame:
+    """`name` and `coefficient` of the best-fitting logistic model without a penalty, for
+    standardised slots. A slot that is constant in `train` gets 0."""
+    model = unregularised_model(train, len(names))
+    rows = [*zip(names, slot_weights(model), strict=True), ("intercept", float(model.stages[-1].intercept))]
     return train.sparkSession.createDataFrame(rows, "name string, coefficient double")
 
 

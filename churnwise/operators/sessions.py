@@ -102,10 +102,10 @@ def _day_sequence():
     return Window.partitionBy("userId").orderBy("_day")
 
 
-def _first_of_session(column: str) -> Column:
-    """Value of ``column`` on the session's first action: order by ts, then
-    itemInSession (nulls last), remaining ties by the smaller value."""
-    key = F.struct(
+def first_value_key(column: str) -> Column:
+    """A key that is smallest on the session's first action, with its value of ``column`` as
+    field ``v``: order by ts, then itemInSession (nulls last), remaining ties by the smaller value."""
+    return F.struct(
         F.col("ts").isNull().alias("a"),
         F.col("ts").alias("b"),
         F.col("itemInSession").isNull().alias("c"),
@@ -113,7 +113,10 @@ def _first_of_session(column: str) -> Column:
         F.col(column).isNull().alias("e"),
         F.col(column).alias("v"),
     )
-    return F.min(key).getField("v").alias(column)
+
+
+def _first_of_session(column: str) -> Column:
+    return F.min(first_value_key(column)).getField("v").alias(column)
 
 
 def rollup_aggregates(page_counts: bool = True, status_counts: bool = True) -> list[Column]:

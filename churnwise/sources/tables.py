@@ -163,8 +163,8 @@ def staging() -> Iterator[None]:
                 fs.delete(hpath, True)
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
+def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once to the shared folder, by the given columns if any, and read it back.
 
     Used where a session-grain frame feeds several branches of a plan: without
     it each branch would replay the whole lineage back to the raw log. The
@@ -173,8 +173,8 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     target = f"{shared_dir(spark)}/churnwise/stage/{label}-{_new_id()}"
-    df.write.parquet(target)
+    df.write.partitionBy(*(partition_by or [])).parquet(target)
     made = getattr(_REGISTRY, "made", None)
     if made is not None:
         made.append((spark, target))
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)

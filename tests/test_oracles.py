@@ -3,7 +3,8 @@
 import pytest
 
 from churnwise import catalog
-from churnwise.operators import cleaning, economics, encoding, labels, metrics, sampling, sessions
+from churnwise.operators import cleaning, economics, encoding, labels, metrics, monitoring, paths
+from churnwise.operators import sampling, sessions, subscriptions
 from churnwise.sources import feed
 from churnwise.streaming import alerts
 
@@ -61,6 +62,11 @@ CASES = {
     "revenue_scenarios": economics.REVENUE_SCENARIOS_SQL,
     "retention_target_list": metrics.RETENTION_TARGET_LIST_SQL,
     "retention_offer_report": economics.RETENTION_OFFER_REPORT_SQL,
+    "subscription_periods": subscriptions.SUBSCRIPTION_PERIODS_SQL,
+    "subscriber_movements": subscriptions.SUBSCRIBER_MOVEMENTS_SQL,
+    "subscriber_survival": subscriptions.SUBSCRIBER_SURVIVAL_SQL,
+    "session_page_paths": paths.SESSION_PAGE_PATHS_SQL,
+    "churn_score_drift": monitoring.CHURN_SCORE_DRIFT_SQL,
     "event_feed_ingest": feed.EVENT_FEED_INGEST_SQL,
     "event_feed_stream": feed.EVENT_FEED_INGEST_SQL,
     "session_feature_upsert": feed.SESSION_FEATURE_UPSERT_SQL,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, main_text, near_duplicates, personal_data, quality
-from churnwise.llm import repeated_bytes, repeated_passages, secrets, sentence_pieces
+from churnwise.llm import decontamination, hard_negatives, main_text, near_duplicates, neighbour_quality, personal_data, quality
+from churnwise.llm import repeated_bytes, repeated_passages, secrets, sentence_pieces, token_alignment
 from churnwise.llm import token_counts as tokens
 from churnwise.llm.spans import count_of, written
 from churnwise.llm.texts import tokenizer_file
@@ -77,3 +77,29 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 100 bytes from earlier, and a digest of the rest."""
     rest = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is one of quality, learnt from the labels of three quarters of the ids."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    examples = neighbour_quality.labelled_examples(docs, labels.where(~held_out), "quality")
+    scored = neighbour_quality.score_quality(docs, examples)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the positives of every hundredth vector.
+
+    The labels of every seventh vector are wrong on purpose, as in data labelled by hand.
+    """
+    vectors = hard_negatives.integer_vectors(table(spark, folder, "embeddings"))
+    label = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label))

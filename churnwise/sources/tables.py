@@ -173,7 +173,7 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | N
     """
     spark = df.sparkSession
     target = f"{shared_dir(spark)}/churnwise/stage/{label}-{_new_id()}"
-    df.write.partitionBy(*(partition_by or [])).parquet(target)
+    df.write.option("compression", "zstd").partitionBy(*(partition_by or [])).parquet(target)
     made = getattr(_REGISTRY, "made", None)
     if made is not None:
         made.append((spark, target))

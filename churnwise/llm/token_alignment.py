@@ -34,7 +34,9 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: Bytes of text that are read at once.
-PIECE = 16_000_000
+PIECE = 4_000_000
+#: Links that are summed up at once.
+LINKS = 1_000_000
 #: Pairs of ids (24 bytes each) up to which their counts are sent to all workers.
 BROADCAST_PAIRS = 4_000_000
 #: Ids of B fit in so many bits of a pair.
@@ -243,12 +245,12 @@ def with_sent_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, *values = sent.value
-        for batch in batches:
-            links = batch.column("links")
+        for piece in chain.from_iterable(pieces(batch, "links", LINKS) for batch in batches):
+            links = piece.column("links")
             place, ends = np.searchsorted(pair, np.asarray(links.flatten())), offsets(np.asarray(links.value_lengths()))
             sums = [pa.array(np.diff(offsets(v[place])[ends])) for v in values]
-            kept = [c for c in batch.schema.names if c != "links"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *sums], [*kept, "best", "total"])
+            kept = [c for c in piece.schema.names if c != "links"]
+            yield pa.RecordBatch.from_arrays([*map(piece.column, kept), *sums], [*kept, "best", "total"])
 
     schema = aligned.drop("links").withColumns({"best": F.lit(0).cast("long"), "total": F.lit(0).cast("long")}).schema
     return aligned.mapInArrow(run, schema)

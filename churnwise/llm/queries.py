@@ -82,8 +82,10 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    found = token_alignment.align_tokens(table(spark, folder, "documents"), *files)
-    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", *token_alignment.SIZES, *token_alignment.SUMS, "groups_sha256")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

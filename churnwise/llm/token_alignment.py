@@ -42,6 +42,7 @@ BROADCAST_PAIRS = 4_000_000
 #: Ids of B fit in so many bits of a pair.
 B_BITS = 32
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
+SUMS = ["n_best", "count_sum"]
 
 
 def common_end_near_middle(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -208,19 +209,30 @@ def aligner_of(files: tuple[bytes, bytes]) -> Aligner:
     return _aligners[files]
 
 
-def aligned_texts(rows: DataFrame, files: Broadcast) -> DataFrame:
-    """`id`, `key`, the sizes and groups of each text, and `links`, a pair of ids for each of its links."""
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Aligns the tokens of two tokenizers in every whole text.
+
+    A reads a space and the text, B the text, which it puts a space before. Returns one row
+    per input row: the id; `text_key` (equal for equal texts); `n_a`, `n_b`, `n_groups` and `n_links`
+    (pairs of tokens that share bytes); `groups`, written as `a1,a2|b1;a3|b2` with decimal ids; and
+    `links`, a number for the two ids of each link. A null or empty text has no tokens, nor has
+    one that a tokenizer does not keep byte for byte. The driver reads the two tokenizer files.
+    """
+    ship_package(docs.sparkSession)
+    with open(a_path, "rb") as a, open(b_path, "rb") as b:
+        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text", PIECE):
-                aligned = aligner_of(files.value).read(piece.column("text").to_pylist())
-                counts = [pa.array(aligned.per_text(per_word)) for per_word in aligned.sizes]
-                columns = [piece.column("id"), piece.column("key"), *counts, aligned.written(), aligned.text_links()]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "key", *SIZES, "groups", "links"])
+        for piece in chain.from_iterable(pieces(batch, "text", PIECE) for batch in batches):
+            aligned = aligner_of(files.value).read(piece.column("text").to_pylist())
+            counts = [pa.array(aligned.per_text(per_word)) for per_word in aligned.sizes]
+            columns = [piece.column("id"), piece.column("text_key"), *counts, aligned.written(), aligned.text_links()]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", *SIZES, "groups", "links"])
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, key binary, {', '.join(f'{s} long' for s in SIZES)}, groups string, links array<long>")
+    rows = id_and_text(docs, id_col, text_col).select("id", F.unhex(F.md5("text")).alias("text_key"), "text")
+    id_type, sizes = rows.schema["id"].dataType.simpleString(), ", ".join(f"{s} long" for s in SIZES)
+    schema = f"id {id_type}, text_key binary, {sizes}, groups string, links array<long>"
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -239,7 +251,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def with_sent_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """The aligned texts with `best` and `total`, from counts that every worker gets."""
+    """`aligned` with `n_best` and `count_sum`, from counts that every worker gets."""
     table = counts.toArrow().sort_by("pair")
     sent = aligned.sparkSession.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("pair", "best", "links")))
 
@@ -250,38 +262,25 @@ def with_sent_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             place, ends = np.searchsorted(pair, np.asarray(links.flatten())), offsets(np.asarray(links.value_lengths()))
             sums = [pa.array(np.diff(offsets(v[place])[ends])) for v in values]
             kept = [c for c in piece.schema.names if c != "links"]
-            yield pa.RecordBatch.from_arrays([*map(piece.column, kept), *sums], [*kept, "best", "total"])
+            yield pa.RecordBatch.from_arrays([*map(piece.column, kept), *sums], [*kept, *SUMS])
 
-    schema = aligned.drop("links").withColumns({"best": F.lit(0).cast("long"), "total": F.lit(0).cast("long")}).schema
-    return aligned.mapInArrow(run, schema)
+    return aligned.mapInArrow(run, aligned.drop("links").withColumns({c: F.lit(0).cast("long") for c in SUMS}).schema)
 
 
 def with_joined_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """The same by a join, for vocabularies with too many pairs to send. Equal texts are joined once."""
-    each = aligned.dropDuplicates(["key"]).select("key", F.explode("links").alias("pair"))
-    sums = each.join(counts, "pair").groupBy("key").agg(F.sum("best").alias("best"), F.sum("links").alias("total"))
-    return aligned.drop("links").join(sums, "key", "left").fillna(0, ["best", "total"])
+    each = aligned.select("text_key", "links").dropDuplicates(["text_key"]).select("text_key", F.explode("links").alias("pair"))
+    sums = each.join(counts, "pair").groupBy("text_key").agg(*[F.sum(c).alias(name) for c, name in zip(("best", "links"), SUMS)])
+    return aligned.drop("links").join(sums, "text_key", "left").fillna(0, SUMS)
 
 
-def align_tokens(
-    docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text", broadcast_pairs: int = BROADCAST_PAIRS
-) -> DataFrame:
-    """Aligns the tokens of two tokenizers in every whole text.
+def add_link_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+    """Adds how usual the links of each text are in the corpus, in place of the links.
 
-    A reads a space and the text, B the text, which it puts a space before. Returns one row
-    per input row: the id; `n_a`, `n_b`, `n_groups` and `n_links` (pairs of tokens that share bytes);
-    `groups`, written as `a1,a2|b1;a3|b2` with decimal ids; `n_best`, the links whose two ids are linked
-    most often in the corpus among all pairs with that id of B; and `count_sum`, the sum over the links of how
-    often their ids are linked. A null or empty text has no tokens, nor has one that a
-    tokenizer does not keep byte for byte. The driver reads the two tokenizer files.
+    `aligned` has `text_key` and `links` of `align_tokens`, and any other columns. `n_best` counts the
+    links whose two ids are linked most often among all pairs with that id of B, and `count_sum`
+    adds up, over the links, how often their ids are linked. Both are 0 for a text without tokens.
     """
-    ship_package(docs.sparkSession)
-    with open(a_path, "rb") as a, open(b_path, "rb") as b:
-        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
-    rows = id_and_text(docs, id_col, text_col).select("id", F.unhex(F.md5("text")).alias("key"), "text")
-    aligned = materialize(aligned_texts(rows, files), "aligned_texts")
+    aligned = materialize(aligned, "aligned_texts")
     counts = materialize(count_links(aligned), "link_counts")
-    sum_up = with_sent_counts if counts.count() <= broadcast_pairs else with_joined_counts
-    return sum_up(aligned, counts).select(
-        F.col("id").alias(id_col), *SIZES, F.col("best").alias("n_best"), F.col("total").alias("count_sum"), "groups"
-    )
+    return (with_sent_counts if counts.count() <= broadcast_pairs else with_joined_counts)(aligned, counts)

@@ -68,7 +68,9 @@ def test_alignment_equals_comparing_all_tokens(docs, files, broadcast_pairs):
         (r["doc_id"], *sizes, sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links), written)
         for r, (sizes, written, links) in zip(rows, expected)
     )
-    assert Counter(map(tuple, token_alignment.align_tokens(docs, *files, broadcast_pairs=broadcast_pairs).collect())) == wanted
+    found = token_alignment.add_link_counts(token_alignment.align_tokens(docs, *files), broadcast_pairs)
+    columns = ["doc_id", *token_alignment.SIZES, *token_alignment.SUMS, "groups"]
+    assert Counter(map(tuple, found.select(*columns).collect())) == wanted
 
 
 @settings(max_examples=200, deadline=None)
@@ -79,4 +81,4 @@ def test_cuts_are_all_common_ends(a, b):
 
 
 def test_no_texts(spark, docs, files):
-    assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+    assert token_alignment.add_link_counts(token_alignment.align_tokens(docs.limit(0), *files)).count() == 0

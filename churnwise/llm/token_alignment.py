@@ -34,7 +34,9 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: Bytes of text that are read at once.
-PIECE = 4_000_000
+PIECE = 2_000_000
+#: Words that are encoded in one go, as a text.
+RUN = 1000
 #: Links that are summed up at once.
 LINKS = 1_000_000
 #: Pairs of ids (24 bytes each) up to which their counts are sent to all workers.
@@ -147,56 +149,62 @@ class Aligner:
             return bytes([int(found[1], 16)])
         return piece.replace(MARK, " ").encode()
 
-    def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of A and of B for all words in a row, and how many each word has."""
-        of_a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        of_b = self.b.encode(words, num_threads=1)
-        counts = [np.fromiter(map(len, ids), np.int64, len(words)) for ids in (of_a, of_b)]
-        return [(np.fromiter(chain.from_iterable(ids), np.int64, n.sum()), n) for ids, n in zip((of_a, of_b), counts)]
-
-    def kept_whole(self, words: list[str], encoded: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Which words both tokenizers give back byte for byte."""
-        expected = [(" " + w).encode() for w in words]
-        lengths = np.fromiter(map(len, expected), np.int64, len(words))
-        whole = np.ones(len(words), bool)
-        for (ids, counts), known, sizes in zip(encoded, (self.a_bytes, self.b_bytes), (self.a_sizes, self.b_sizes)):
-            same = np.diff(offsets(sizes[ids])[offsets(counts)]) == lengths
-            own = b"".join(map(known.__getitem__, ids[np.repeat(same, counts)].tolist()))
-            wanted = b"".join(x for x, s in zip(expected, same.tolist()) if s)
-            if own != wanted:
-                other = np.flatnonzero(np.frombuffer(own, np.uint8) != np.frombuffer(wanted, np.uint8))
-                differing = np.searchsorted(np.cumsum(lengths[same]), other, side="right")
-                same[np.flatnonzero(same)[differing]] = False
-            whole &= same
-        return whole
+    def encode(self, words: list[str], starts: np.ndarray) -> list[tuple[list[int], list[int]] | None]:
+        """Ids of A and of B for each run of words; None for a word that one of them does not keep byte for byte."""
+        runs = [" " + " ".join(words[i:j]) for i, j in zip(starts, [*starts[1:], len(words)])]
+        of_a = (e.ids for e in self.a.encode_batch_fast(runs, add_special_tokens=False))
+        of_b = self.b.encode([r[1:] for r in runs], num_threads=1)
+
+        def kept(known: list[bytes], ids: list[int], run: str) -> bool:
+            return b"".join(map(known.__getitem__, ids)) == run.encode()
+
+        return [(a, b) if kept(self.a_bytes, a, r) and kept(self.b_bytes, b, r) else None for a, b, r in zip(of_a, of_b, runs)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and of B for all words in a row, and which words both keep byte for byte."""
+        edges = np.flatnonzero([w != w.strip() for w in words])  # white space there could join the next word
+        starts = np.unique(np.concatenate([np.arange(0, len(words), RUN), edges, edges + 1]))
+        starts = starts[starts < len(words)].tolist()
+        found = dict(zip(starts, self.encode(words, starts)))
+        sizes = dict(zip(starts, np.diff([*starts, len(words)]).tolist()))
+        again = [i for start in starts if found[start] is None and sizes[start] > 1 for i in range(start, start + sizes[start])]
+        if again:
+            found.update(zip(again, self.encode([words[i] for i in again], list(range(len(again))))))
+            sizes.update(dict.fromkeys(again, 1))
+        starts = sorted(found)
+        whole = np.repeat([found[i] is not None for i in starts], [sizes[i] for i in starts]).astype(bool)
+        a, b = (np.fromiter(chain.from_iterable(found[i][side] for i in starts if found[i]), np.int64) for side in (0, 1))
+        return a, b, whole
 
     def read(self, texts: list[str]) -> Aligned:
         split = [WORD_START.split(t) if t else [] for t in texts]
         words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
-        distinct, place = words.dictionary.to_pylist(), np.asarray(words.indices)
         counts = np.fromiter(map(len, split), np.int64, len(texts))
-        encoded = self.encode(distinct)
-        whole = self.kept_whole(distinct, encoded)
+        del split
+        place = np.asarray(words.indices)
+        a, b, whole = self.encode_words(words.dictionary.to_pylist())
+        lengths = np.where(whole, np.asarray(pc.binary_length(words.dictionary)) + 1, 0)
         broken = np.diff(offsets(~whole[place])[offsets(counts)]) > 0
         place, counts = place[np.repeat(~broken, counts)], np.where(broken, 0, counts)
-        return Aligned(place, offsets(counts), *self.align(encoded, whole))
+        return Aligned(place, offsets(counts), *self.align(a, b, lengths))
 
-    def align(self, encoded: list[tuple[np.ndarray, np.ndarray]], whole: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        """Sizes, groups and links of the words; those that are not kept whole have none."""
-        (a, a_counts), (b, b_counts) = ((ids[np.repeat(whole, n)], np.where(whole, n, 0)) for ids, n in encoded)
+    def align(self, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Sizes, groups and links of the words, whose `lengths` in bytes are 0 where they have no tokens."""
         if not len(a):
-            return np.zeros((4, len(whole)), np.int64), pa.array([""] * len(whole), pa.string()), a
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+            return np.zeros((4, len(lengths)), np.int64), pa.array([""] * len(lengths), pa.string()), a
+        a_ends, b_ends, word_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), offsets(lengths)
         cuts = shared_cuts(a_ends, b_ends)
         a_groups, b_groups = offsets(np.diff(cuts, prepend=-1)), np.concatenate([[0], np.searchsorted(b_ends, a_ends[cuts]) + 1])
-        word_ends = np.cumsum(a_counts)
-        groups = np.searchsorted(a_groups, offsets(a_counts))  # every word ends a group
+        groups = np.searchsorted(np.concatenate([[0], a_ends[cuts]]), word_ends)  # every word ends a group
         written = pc.binary_join_element_wise(*(joined(pa.array(ids).cast(pa.string()), e, ",") for ids, e in ((a, a_groups), (b, b_groups))), "|")
         # Between two neighbouring ends, whichever token they belong to, lie bytes of one link.
-        ends = np.union1d(a_ends, b_ends)
-        of_a, of_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        links = np.diff(np.searchsorted(of_a, np.concatenate([[0], word_ends])))
-        return np.stack([a_counts, b_counts, np.diff(groups), links]), joined(written, groups, ";"), a[of_a] << B_BITS | b[of_b]
+        of_a, of_b = np.zeros((2, a_ends[-1] + 1), bool)
+        of_a[a_ends] = of_b[b_ends] = True
+        ends = np.flatnonzero(of_a | of_b)
+        pairs = [ids[np.cumsum(is_end[ends]) - is_end[ends]] for ids, is_end in ((a, of_a), (b, of_b))]
+        counts = [np.diff(np.searchsorted(x, word_ends, side="right")) for x in (a_ends, b_ends)]
+        links = np.diff(np.searchsorted(ends, word_ends, side="right"))
+        return np.stack([*counts, np.diff(groups), links]), joined(written, groups, ";"), pairs[0] << B_BITS | pairs[1]
 
 
 _aligners: dict[tuple[bytes, bytes], Aligner] = {}

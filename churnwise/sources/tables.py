@@ -23,7 +23,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,17 +147,30 @@ _REGISTRY = threading.local()
 
 
 @contextmanager
-def staging() -> Iterator[None]:
+def staging() -> Iterator[Callable[..., DataFrame]]:
     """Remove the stage folders written by ``materialize`` inside the block when
     it ends. Use it around jobs whose result is read back from a committed
-    table, so nothing returned still depends on the stages."""
+    table, so nothing returned still depends on the stages.
+
+    The block gets a function like ``materialize`` whose result outlives it and
+    belongs to the surrounding block, if there is one.
+    """
     outer = getattr(_REGISTRY, "made", None)
-    _REGISTRY.made = []
+    inner: list = []
+
+    def keep(df: DataFrame, label: str = "stage") -> DataFrame:
+        _REGISTRY.made = outer
+        try:
+            return materialize(df, label)
+        finally:
+            _REGISTRY.made = inner
+
+    _REGISTRY.made = inner
     try:
-        yield
+        yield keep
     finally:
-        made, _REGISTRY.made = _REGISTRY.made, outer
-        for spark, path in made:
+        _REGISTRY.made = outer
+        for spark, path in inner:
             fs, hpath = _fs(spark, path)
             if fs.exists(hpath):
                 fs.delete(hpath, True)

@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.texts import bind
+from churnwise.llm.texts import bind, sized
 from churnwise.sources.tables import materialize
 
 SHINGLE_WORDS = 5
-#: Rows of the sketch index, a long and an id each, up to which it is broadcast.
-BROADCAST_ROWS = 500_000
 
 
 def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -34,11 +32,6 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     )
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if its rows are few; otherwise Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -59,10 +52,13 @@ def find_contamination(
     index = index.where(F.size("all") > 0).dropDuplicates(["item", "all"]).withColumn("n", F.size("all"))
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1  # of the item's size partition
     missing = F.floor((1 - min_share) * largest + 1e-9).cast("int")
-    index = materialize(
-        index.select("item", F.xxhash64("all").alias("version"), "n", "all", F.slice(F.sort_array("all"), 1, missing + 1).alias("sketch")),
-        "test-items",
-    )
+    index = materialize(index.select("item", F.xxhash64("all").alias("version"), "n", "all", missing.alias("missing")), "test-items")
+    # Any choice of that many shingles will do. Those that few items have bring few items to a document.
+    each = index.select("item", "version", F.explode("all").alias("hash"))
+    ranked = each.join(sized(each.groupBy("hash").agg(F.count("*").alias("items"))), "hash").groupBy("item", "version")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("items", "hash")))["hash"].alias("ranked"))
+    sketch = F.slice("ranked", 1, F.col("missing") + 1).alias("sketch")
+    index = materialize(index.join(ranked, ["item", "version"]).select("item", "version", "n", "all", sketch), "test-sketches")
     sketches = index.select(F.explode("sketch").alias("hash")).distinct()
     shingles = docs.where(F.length(text_col) > 0).select(
         row_key(docs, id_col, text_col).alias("row_key"), F.explode(shingle_hashes(F.col(text_col))).alias("hash")
@@ -75,10 +71,10 @@ def find_contamination(
     held = candidates.select("row_key", "id", F.explode(F.array_distinct(shingle_hashes(F.col("text")))).alias("hash"))
     wanted = index.select("item", "version", "n", F.explode("all").alias("hash"))
     counted = (
-        held.join(sized(wanted), "hash")
+        held.join(sized(materialize(pairs, "candidate-pairs")), "row_key")
+        .join(sized(wanted), ["item", "version", "hash"])
         .groupBy("row_key", "id", "item", "version", "n")
         .agg(F.count_distinct("hash").alias("shared"))
-        .join(pairs, ["row_key", "item", "version"], "left_semi")
     )
     found = counted.where(F.col("shared") >= min_share * F.col("n") - 1e-9)
     return found.groupBy("row_key", F.col("id").alias(id_col), F.col("item").alias(item_id_col)).agg(
@@ -94,4 +90,5 @@ def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
     """The documents that hold no test item; their columns stay as they are."""
     found = find_contamination(docs, items, id_col=id_col, text_col=text_col, **options).select(F.col("row_key").alias("__found")).distinct()
+    found = sized(materialize(found, "contaminated"))  # so that the documents stay where they are
     return docs.join(found, row_key(docs, id_col, text_col) == found["__found"], "left_anti")

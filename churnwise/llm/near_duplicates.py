@@ -22,7 +22,7 @@ from churnwise.llm.components import connected_components
 from churnwise.llm.exchange import small
 from churnwise.llm.texts import id_and_text, words_of
 from churnwise.llm.workers import ship_package
-from churnwise.sources.tables import materialize
+from churnwise.sources.tables import materialize, staging
 
 SHINGLE_WORDS = 5
 #: Random orders. A pair at similarity 0.8 shares each sketch with a chance of about 0.64 and
@@ -136,22 +136,27 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, wanted: float) -> float:
 
 
 def sketch_groups(texts: DataFrame) -> DataFrame:
-    """The groups of each text: `key`, `usual` and `group`."""
+    """The groups of each text: `key`, `usual`, `group` and `linked`."""
     around = F.concat("sketches", "sketches")
     runs = [F.xxhash64(F.lit(run), F.slice(around, place + 1, run)) for run in RUNS for place in range(SKETCHES)]
-    return texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"))
+    return texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"), F.lit(False).alias("linked"))
 
 
-def groups_beyond(compared: DataFrame, texts: DataFrame) -> DataFrame:
+def groups_beyond(compared: DataFrame, latest: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of texts that were compared with the same text and share a shingle it does not have.
 
-    Only texts that some text was unlike can hide a link between others.
+    `linked` marks the texts that are similar to that text, and so linked already. Only
+    texts that some text was unlike can hide a link, so a group holds at least one of them.
     """
     sides = [F.struct(F.col(x).alias("leader"), F.col(y).alias("key"), "similar", F.col(f"beyond_{y}").alias("beyond")) for x, y in ("ab", "ba")]
     each = compared.select(F.explode(F.array(*sides)).alias("side")).select("side.*")
-    hiding = each.groupBy("leader").agg(F.count("*").alias("texts"), F.min("similar").alias("all_similar")).where("texts > 1 and not all_similar")
-    met = each.join(small(hiding.select("leader")), "leader", "left_semi").select("key", "leader", F.explode("beyond").alias("shingle"))
-    return met.select("key", F.xxhash64("leader", "shingle").alias("group")).join(small(texts.select("key", "usual")), "key")
+    changed = small(latest.select(F.explode(F.array("a", "b")).alias("leader")).distinct())  # the others' groups are known
+    met = each.join(changed, "leader", "left_semi").select("key", "leader", "similar", F.explode("beyond").alias("shingle"))
+    met = met.select("key", F.xxhash64("leader", "shingle").alias("group"), F.col("similar").alias("linked"))
+    unlike = materialize(met.where("not linked"), "unlike")
+    hiding = small(materialize(unlike.select("group").distinct(), "hiding"))
+    linked = met.where("linked").join(hiding, "group", "left_semi").select("key", "group", "linked")
+    return unlike.union(linked).join(small(texts.select("key", "usual")), "key")
 
 
 def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -160,11 +165,15 @@ def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
     `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
     with; `members` has the groups. In each group everyone is paired with two texts: the most usual one, which has the
     fewest changes of its own, and the one with the smallest key. The same texts tend to lead
-    all the groups they are in, so few different pairs arise.
+    all the groups they are in, so few different pairs arise. Two linked members are not paired.
     """
-    leaders = members.groupBy("group").agg(F.max(F.struct("usual", "key"))["key"].alias("usual_one"), F.min("key").alias("least_one"))
-    led = members.join(leaders, "group").select("key", F.explode(F.array("usual_one", "least_one")).alias("leader"))
-    pairs = led.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    one = F.struct("key", "linked")
+    leaders = members.groupBy("group").agg(
+        F.max_by(one, F.struct("usual", "key")).alias("usual_one"), F.min_by(one, "key").alias("least_one"), F.count("*").alias("texts")
+    )
+    led = members.join(leaders.where("texts > 1"), "group").select("key", "linked", F.explode(F.array("usual_one", "least_one")).alias("leader"))
+    led = led.where("key <> leader.key and not (linked and leader.linked)")
+    pairs = led.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
     of_a, of_b = (small(texts.select(F.col("key").alias(c), F.col("sketches").alias(f"sketches_{c}"))) for c in "ab")
     shared = F.size(F.array_intersect("sketches_a", "sketches_b"))
     return pairs.join(of_a, "a").join(of_b, "b").where(shared >= SHARED).select("a", "b")
@@ -204,32 +213,34 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     with equal texts.
     """
     ship_package(docs.sparkSession)
-    rows = id_and_text(docs, id_col, text_col).select("id", F.unhex(F.md5("text")).alias("key"), "text")
-    hashed = rows.select("key", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    sketches = hashed.mapInArrow(sketch_batches, "key binary, sketches array<long>").dropDuplicates(["key"])
-    sketches = materialize(sketches, "sketches")
-    each = sketches.select("key", F.explode("sketches").alias("sketch"))
-    shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
-    usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
-    texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
-    pairs = materialize(candidate_pairs(texts, sketch_groups(texts)), "pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
-    shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
-    compared = materialize(compare_pairs(pairs, shingles, similarity), "compared")
-    while not pairs.isEmpty():
-        again = candidate_pairs(texts, materialize(groups_beyond(compared, texts), "groups"))
-        pairs = materialize(again.join(small(compared.select("a", "b")), ["a", "b"], "left_anti"), "pairs")
-        compared = compared.union(materialize(compare_pairs(pairs, shingles, similarity), "compared"))
-    links = compared.where("similar").select("a", "b")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    components = connected_components(links).withColumnRenamed("node", "key")
-    placed = rows.select("id", "key").join(components, "key", "left").join(degrees, "key", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "key")), "placed")
-    classes = placed.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(classes, "component").select(
-        F.col("id").alias(id_col), F.col("key").alias("text_key"), "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links")
-    )
+    with staging() as keep:
+        rows = id_and_text(docs, id_col, text_col).select("id", F.unhex(F.md5("text")).alias("key"), "text")
+        hashed = rows.select("key", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+        sketches = hashed.mapInArrow(sketch_batches, "key binary, sketches array<long>").dropDuplicates(["key"])
+        sketches = materialize(sketches, "sketches")
+        each = sketches.select("key", F.explode("sketches").alias("sketch"))
+        shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
+        usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
+        texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
+        pairs = materialize(candidate_pairs(texts, sketch_groups(texts)), "pairs")
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
+        shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
+        compared = materialize(compare_pairs(pairs, shingles, similarity), "compared")
+        while not pairs.isEmpty():
+            again = candidate_pairs(texts, materialize(groups_beyond(compared, pairs, texts), "groups"))
+            pairs = materialize(again.join(small(compared.select("a", "b")), ["a", "b"], "left_anti"), "pairs")
+            compared = compared.union(materialize(compare_pairs(pairs, shingles, similarity), "compared"))
+        links = compared.where("similar").select("a", "b")
+        degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+        components = connected_components(links).withColumnRenamed("node", "key")
+        placed = rows.select("id", "key").join(components, "key", "left").join(degrees, "key", "left")
+        placed = materialize(placed.withColumn("component", F.coalesce("component", "key")), "placed")
+        classes = placed.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
+        found = placed.join(classes, "component").select(
+            F.col("id").alias(id_col), F.col("key").alias("text_key"), "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links")
+        )
+        return keep(found, "near_duplicate_classes")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

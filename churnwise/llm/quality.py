@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.texts import bind, words_of
+from churnwise.llm.texts import bind, sized, words_of
 from churnwise.sources.tables import materialize
 
 #: The most common words of English, German, French and Spanish prose, in this order.
@@ -147,7 +147,7 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     ]
     references = measured.where(~F.col("base_failed")).groupBy("lang").agg(*medians)
     references = references.select("lang", *[bind(F.col(c), shares).alias(f"usual_{c}") for c in ("character_shares", "word_shares")])
-    compared = measured.join(references, "lang", "left").select(
+    compared = measured.join(sized(materialize(references, "references")), "lang", "left").select(
         "*",
         jensen_shannon(F.col("character_shares"), F.col("usual_character_shares")).alias("character_distance"),
         jensen_shannon(F.col("word_shares"), F.col("usual_word_shares")).alias("word_distance"),
@@ -179,4 +179,5 @@ def keep_accepted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     key = F.xxhash64(F.coalesce(docs[text_col], F.lit("")), F.coalesce(docs[lang_col], F.lit("")))
     verdicts = assess(docs.select(key.alias("key"), docs[text_col].alias("text"), docs[lang_col].alias("lang")), "key", "text", "lang")
     rejected = verdicts.where(~F.col("kept")).select(F.col("key").alias("__rejected")).distinct()
+    rejected = sized(materialize(rejected, "rejected"))  # so that the documents stay where they are
     return docs.join(rejected, key == rejected["__rejected"], "left_anti")

@@ -40,3 +40,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space, unchanged and in order."""
     return F.array_remove(F.split(text, WHITE_SPACE), "")
+
+
+#: Rows of a few numbers each up to which a table is broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Marked for broadcast if its rows are few; otherwise Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

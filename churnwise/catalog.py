@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, models, monitoring, paths
 from churnwise.operators import sampling, sessions, subscriptions
 from churnwise.sources.log import read_table, table_path
-from churnwise.streaming import alerts, feed_stream, session_stream
+from churnwise.streaming import alerts, feed_stream, inactivity, session_stream
 from churnwise.plans import backtest, ingest, labelled_sessions, offers, retention, scoring, study, upsert, validation
 from churnwise.sources.schema import LOG_COLUMNS
 from churnwise.sources.tables import (
@@ -343,17 +343,17 @@ def revenue_scenarios(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, table_dir: str) -> DataFrame:
     """At most 1,000 exact ROC points per model version, for very large score sets."""
-    return metrics.approx_roc_points(_curve(spark, table_dir))
+    return metrics.approx_roc_points(_eval_rows(spark, table_dir))
 
 
 def approx_roc_auc(spark: SparkSession, table_dir: str) -> DataFrame:
     """AUC per model version from the approximate ROC points."""
-    return metrics.approx_roc_auc(metrics.approx_roc_points(_curve(spark, table_dir)))
+    return metrics.approx_roc_auc(metrics.approx_roc_points(_eval_rows(spark, table_dir)))
 
 
 def approx_threshold_for_recall(spark: SparkSession, table_dir: str) -> DataFrame:
     """Recall-target thresholds read from the approximate ROC points."""
-    return metrics.approx_threshold_for_recall(metrics.approx_roc_points(_curve(spark, table_dir)))
+    return metrics.approx_threshold_for_recall(metrics.approx_roc_points(_eval_rows(spark, table_dir)))
 
 
 def churn_score_drift(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -467,12 +467,15 @@ def labelled_session_build(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, table_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Every scored row with a churn decision at the threshold; writes it and logs row counts."""
+    """Every scored row with a churn decision at the threshold; writes it and, beside it, the
+    numbers of rows before and after thresholding."""
     scores = _scores(spark, table_dir)
     path = output_dir(spark, table_dir, "churn_decisions")
     write_version(retention.apply_threshold(scores, threshold), path)
     decided = read_latest(spark, path)
-    retention.log_counts(scores.count(), decided.count(), "churn decisions")
+    before, after = scores.count(), decided.count()
+    retention.write_counts(spark, path, before, after)
+    retention.log_counts(before, after, "churn decisions")
     return decided
 
 
@@ -612,7 +615,7 @@ def event_feed_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
     with staging():
         ingest.ingest(_feed(spark, table_dir), _log(spark, table_dir), log_path, quarantine_path)
-    return read_batches(spark, log_path, ingest.ACTION_SCHEMA)
+    return ingest.appended_actions(_log(spark, table_dir), log_path)
 
 
 def event_feed_stream(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -624,7 +627,7 @@ def event_feed_stream(spark: SparkSession, table_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     query.awaitTermination()
-    return read_batches(spark, log_path, ingest.ACTION_SCHEMA)
+    return ingest.appended_actions(_log(spark, table_dir), log_path)
 
 
 def streaming_session_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -647,18 +650,22 @@ def streaming_cancellation_alerts(spark: SparkSession, table_dir: str) -> DataFr
     return alerts.current_cancellations(spark, f"{root}/state")
 
 
+def streaming_inactivity_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One alert each time an account falls silent for three days, from a restartable feed stream."""
+    folder, log = output_dir(spark, table_dir, "inactivity_alerts"), _log(spark, table_dir)
+    inactivity.inactivity_stream(spark, table_path(table_dir, "event_lines"), log, folder).awaitTermination()
+    return inactivity.standing_alerts(spark, log, folder)
+
+
 def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     """Brings the labelled table up to date with new feed actions, account by account."""
     log = _log(spark, table_dir)
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
     with staging():
         ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
-    new_actions = read_batches(spark, log_path, ingest.ACTION_SCHEMA)
     table = output_dir(spark, table_dir, "labelled_sessions_live")
     with staging():
-        return upsert.upsert_labelled_sessions(
-            spark, ingest.full_log(log, log_path), new_actions.select(*LOG_COLUMNS), table, base_log=log
-        )
+        return upsert.refresh_labelled_sessions(spark, log, table_path(table_dir, "listen_events"), log_path, table)
 
 
 def batch_churn_scoring(spark: SparkSession, table_dir: str) -> DataFrame:

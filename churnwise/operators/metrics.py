@@ -298,36 +298,33 @@ def model_version_comparison(rows: DataFrame, group: str = GROUP, key: str = "se
 
 # --- approximate curves ------------------------------------------------------
 
-# Grid step of the approximate curve: kept points stay within one grid cell of
-# the exact curve, so consecutive points differ by under 0.005 in tpr and fpr
-# unless they are neighbouring scores.
-APPROX_CELL = 0.005
+# Parts that the sketched quantiles cut the scores of each class into. Neighbouring points are
+# then under 0.01 apart, and there are at most four times as many points.
+APPROX_PARTS = 160
 
 
-def approx_roc_points(curve: DataFrame, group: str = GROUP, cell: float = APPROX_CELL) -> DataFrame:
-    """At most about 2/cell + 2 ROC points per group with exact tpr and fpr.
+def approx_roc_points(rows: DataFrame, group: str = GROUP, parts: int = APPROX_PARTS) -> DataFrame:
+    """A bounded number of ROC points per group, each with its exact tpr and fpr.
 
-    The exact curve is cut into cells of a (tpr, fpr) grid; per cell only its
-    highest and lowest threshold are kept. The curve is monotone, so each cell
-    covers one contiguous run of scores, and one grouped aggregate finds both
-    ends with no ordering over the whole group.
+    Quantile sketches of the positive and of the negative scores, merged over all tasks, give cut
+    points. One more pass counts the rows on and between them; no curve over all
+    distinct scores is built. The highest and the lowest score are always among the points.
     """
-    tpr = _ratio(F.col("tp"), F.col("P"))
-    fpr = _ratio(F.col("fp"), F.col("N"))
-    cells = curve.withColumns(
-        {
-            "tpr": tpr,
-            "fpr": fpr,
-            "_cell_t": F.floor(F.coalesce(tpr, F.lit(0.0)) / cell),
-            "_cell_f": F.floor(F.coalesce(fpr, F.lit(0.0)) / cell),
-        }
-    )
-    point = F.struct(F.col("score").alias("threshold"), "tpr", "fpr")
-    ends = cells.groupBy(group, "_cell_t", "_cell_f").agg(
-        F.max_by(point, F.col("score")).alias("hi"), F.min_by(point, F.col("score")).alias("lo")
+    shares = F.array(*[F.lit(i / parts) for i in range(parts + 1)])
+    of_class = [F.percentile_approx(F.when(F.col("label") == c, F.col("score")), shares, F.lit(20 * parts)) for c in (0, 1)]
+    none = F.array().cast("array<double>")
+    cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.max("score")), *[F.coalesce(q, none) for q in of_class])))
+    cuts = _small(materialize(rows.groupBy(group).agg(cuts.alias("_cuts")), "score_cuts"))
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("score")))
+    placed = rows.join(cuts, group).withColumn("_passed", passed)
+    on_cut = F.coalesce(F.get("_cuts", F.col("_passed") - 1) == F.col("score"), F.lit(False))
+    counts = placed.groupBy(group, "_passed", (~on_cut).alias("_above")).agg(
+        F.min("score").alias("threshold"), F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg")
     )
-    both = ends.select(group, F.explode(F.array("hi", "lo")).alias("_p")).distinct()
-    return both.select(group, "_p.threshold", "_p.tpr", "_p.fpr")
+    every = Window.partitionBy(group)  # a bounded number of rows per group
+    reached = every.orderBy(F.desc("_passed"), F.desc("_above"))
+    rates = [_ratio(F.sum(c).over(reached), F.sum(c).over(every)).alias(name) for c, name in (("_pos", "tpr"), ("_neg", "fpr"))]
+    return counts.select(group, "threshold", *rates)
 
 
 def approx_roc_auc(points: DataFrame, group: str = GROUP) -> DataFrame:

@@ -83,7 +83,8 @@ def ingest(
     new = materialize(without_known(materialize(actions, "feed_actions"), known), "new_actions")
     seen_bad = read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).select("msgOffset")
     bad = quarantine.join(seen_bad, "msgOffset", "left_anti")
-    wrote = append_batch(new.select(*ACTION_SCHEMA.fieldNames()), log_path, batch_id)
+    nothing = batch_id is None and new.isEmpty()  # a numbered batch is written in any case, as a mark
+    wrote = not nothing and append_batch(new.select(*ACTION_SCHEMA.fieldNames()), log_path, batch_id)
     append_batch(bad, quarantine_path, batch_id)
     return wrote
 
@@ -92,3 +93,10 @@ def full_log(log: DataFrame, log_path: str) -> DataFrame:
     """The base log together with every appended action."""
     appended = read_batches(log.sparkSession, log_path, ACTION_SCHEMA)
     return log.select(*LOG_COLUMNS).unionByName(appended.select(*LOG_COLUMNS))
+
+
+def appended_actions(log: DataFrame, log_path: str) -> DataFrame:
+    """Every appended action that the base log does not hold. Actions that reached the log by
+    another way after they were appended are left out."""
+    appended = read_batches(log.sparkSession, log_path, ACTION_SCHEMA)
+    return without_known(appended, log).select(*ACTION_SCHEMA.fieldNames())

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import economics, metrics
-from churnwise.sources.tables import materialize
+from churnwise.sources.tables import materialize, write_version
 
 log = logging.getLogger(__name__)
 
@@ -115,5 +115,10 @@ def offer_list(
     return chosen.where(F.col("probability_1") >= F.lit(threshold))
 
 
+def write_counts(spark: SparkSession, path: str, before: int, after: int) -> None:
+    """Writes the numbers of rows before and after thresholding beside the table at ``path``."""
+    write_version(spark.createDataFrame([(before, after)], "rows_before long, rows_after long"), f"{path}_row_counts")
+
+
 def log_counts(before: int, after: int, what: str) -> None:
     log.info("%s: %s rows before thresholding, %s after", what, before, after)

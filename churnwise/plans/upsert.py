@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from churnwise.operators import labels, sessions
 from churnwise.operators.ordering import BROADCAST_ROWS
 from churnwise.plans.labelled_sessions import LABELLED_COLUMNS, build_labelled_sessions
-from churnwise.sources.tables import has_version, materialize, read_latest, write_version
+from churnwise.plans.ingest import full_log
+from churnwise.sources.schema import LOG_SCHEMA
+from churnwise.sources.tables import committed_batches, file_stamps, has_version, materialize, read_latest, write_version
 
 
 def _accounts(rows: DataFrame) -> DataFrame:
@@ -64,3 +66,24 @@ def upsert_labelled_sessions(
     table = refreshed.select(*LABELLED_COLUMNS).unionByName(recomputed.select(*LABELLED_COLUMNS))
     write_version(table, table_path)
     return read_latest(spark, table_path)
+
+
+def refresh_labelled_sessions(spark: SparkSession, log: DataFrame, log_source: str, appended_path: str, table_path: str) -> DataFrame:
+    """Bring the labelled table up to date with the log at ``log_source`` and the actions appended to it.
+
+    The files that a version of the table covers are recorded after it is written. Only the
+    accounts in files that came since are recomputed. If a covered file has changed or gone,
+    the table is built anew; if a run stops halfway, the next one repeats its accounts.
+    """
+    base, covered_path = file_stamps(spark, [log_source]), f"{table_path}_sources"
+    current = base | file_stamps(spark, committed_batches(spark, appended_path))
+    covered = dict(read_latest(spark, covered_path).collect()) if has_version(spark, covered_path) else {}
+    if not covered or any(current.get(file) != stamp for file, stamp in covered.items()):
+        write_version(build_labelled_sessions(log), table_path)
+        covered = base
+    if new := sorted(current.keys() - covered.keys()):
+        new_actions = spark.read.schema(LOG_SCHEMA).parquet(*new)
+        upsert_labelled_sessions(spark, full_log(log, appended_path), new_actions, table_path)
+    if current != covered or not has_version(spark, covered_path):
+        write_version(spark.createDataFrame(sorted(current.items()), "file string, stamp string"), covered_path)
+    return read_latest(spark, table_path)

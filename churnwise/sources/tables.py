@@ -19,6 +19,7 @@ same run, once that block is done.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import time
@@ -50,25 +51,22 @@ def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str
     return sorted(names)
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification
-    times): equal for unchanged input, different once any file changes."""
-    import hashlib
-
-    digest = hashlib.sha1()
+def file_stamps(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The data files under ``paths``, each with its size and modification time."""
+    found = {}
     for path in paths:
         fs, hpath = _fs(spark, path)
-        if not fs.exists(hpath):
-            digest.update(f"{path}:missing".encode())
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            f = files.next()
-            entries.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:16]
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                found[file.getPath().toString()] = f"{file.getLen()}:{file.getModificationTime()}"
+    return found
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the data files under ``paths``: equal for unchanged input, different once any file changes."""
+    return hashlib.sha1(repr(sorted(file_stamps(spark, paths).items())).encode()).hexdigest()[:16]
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -134,13 +132,15 @@ def append_batch(df: DataFrame, path: str, batch_id: str | None = None) -> bool:
     return True
 
 
+def committed_batches(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the committed batches of the append-only table at ``path``."""
+    return [f"{path.rstrip('/')}/{batch}" for batch in _committed_children(spark, path, "batch=")]
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read every committed batch of the append-only table at ``path``."""
-    batches = _committed_children(spark, path, "batch=")
-    if not batches:
-        return spark.createDataFrame([], schema)
-    root = path.rstrip("/")
-    return spark.read.schema(schema).parquet(*[f"{root}/{b}" for b in batches])
+    batches = committed_batches(spark, path)
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
 
 
 _REGISTRY = threading.local()

@@ -125,7 +125,7 @@ def test_no_predicted_positives_gives_zero_precision(spark, rows):
 def test_approximate_curve_bounds(rows):
     curve = metrics.score_curve(rows)
     exact = {r["threshold"]: r for r in metrics.roc_points(curve, drop_intermediate=False).collect()}
-    approx = metrics.approx_roc_points(curve).orderBy(F.desc("threshold")).collect()
+    approx = metrics.approx_roc_points(rows).orderBy(F.desc("threshold")).collect()
     assert len(approx) <= 1000
     assert approx[0]["threshold"] == max(t for t in exact if t is not None)
     assert approx[-1]["threshold"] == min(t for t in exact if t is not None)
@@ -134,9 +134,9 @@ def test_approximate_curve_bounds(rows):
         assert (a["tpr"], a["fpr"]) == (exact[a["threshold"]]["tpr"], exact[a["threshold"]]["fpr"])
         adjacent = scores.index(b["threshold"]) == scores.index(a["threshold"]) + 1
         assert adjacent or (b["tpr"] - a["tpr"] <= 0.01 and b["fpr"] - a["fpr"] <= 0.01)
-    auc = metrics.approx_roc_auc(metrics.approx_roc_points(curve)).first()["auc"]
+    auc = metrics.approx_roc_auc(metrics.approx_roc_points(rows)).first()["auc"]
     assert auc == pytest.approx(0.900759, abs=0.01)
-    best = {r["target"]: r for r in metrics.approx_threshold_for_recall(metrics.approx_roc_points(curve)).collect()}
+    best = {r["target"]: r for r in metrics.approx_threshold_for_recall(metrics.approx_roc_points(rows)).collect()}
     full = {r["target"]: r["threshold"] for r in metrics.threshold_for_recall(metrics.roc_points(curve, drop_intermediate=False)).collect()}
     for target, r in best.items():
         assert r["tpr"] >= target

@@ -92,3 +92,13 @@ def test_later_actions_change_no_earlier_score(spark):
 
 def test_backtest_of_an_empty_log(spark, log):
     assert backtest.churn_backtest(log.limit(0)).count() == 0
+
+
+def test_thresholding_reports_its_row_counts(spark):
+    from churnwise import catalog
+    from churnwise.sources.tables import read_latest
+
+    folder = table_dir("odd")
+    decided = catalog.apply_threshold(spark, folder)
+    counts = read_latest(spark, f"{catalog.output_dir(spark, folder, 'churn_decisions')}_row_counts").first()
+    assert tuple(counts) == (decided.count(), decided.count())

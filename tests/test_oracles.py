@@ -6,7 +6,7 @@ from churnwise import catalog
 from churnwise.operators import cleaning, economics, encoding, labels, metrics, monitoring, paths
 from churnwise.operators import sampling, sessions, subscriptions
 from churnwise.sources import feed
-from churnwise.streaming import alerts
+from churnwise.streaming import alerts, inactivity
 
 from compare import assert_same, duck, table_dir
 
@@ -71,6 +71,7 @@ CASES = {
     "event_feed_stream": feed.EVENT_FEED_INGEST_SQL,
     "session_feature_upsert": feed.SESSION_FEATURE_UPSERT_SQL,
     "streaming_session_rollup": sessions.SESSION_ROLLUP_SQL,
+    "streaming_inactivity_alerts": inactivity.STREAMING_INACTIVITY_ALERTS_SQL,
     "streaming_cancellation_alerts": alerts.STREAMING_CANCELLATION_ALERTS_SQL,
 }
 

@@ -125,7 +125,7 @@ def test_approximate_evaluation_stays_within_its_bounds(spark, folder):
         if auc is not None:
             assert abs(approx[version] - auc) <= 0.01
     curve = catalog._curve(spark, d)
-    points = metrics.approx_roc_points(curve)
+    points = metrics.approx_roc_points(catalog._eval_rows(spark, d))
     per_version = points.groupBy("modelVersion").count().collect()
     assert all(r["count"] <= 1000 for r in per_version)
     full = metrics.roc_points(curve, drop_intermediate=False).where("threshold IS NOT NULL")

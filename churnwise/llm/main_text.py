@@ -25,7 +25,8 @@ WINDOW = 3
 #: Share of the highest window sum at which text surges or dives.
 SURGE = 0.2
 
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+#: A quote delimits a value only right after the equals sign.
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>")
 ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -120,8 +121,9 @@ def lines_of(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         parts.clear()
         linked = 0
 
+    last_end = page.rfind(">")
     while at < len(page):
-        opened = page.find("<", at)
+        opened = page.find("<", at, last_end + 1)  # after the last ">" no tag can end
         text = page[at : opened if opened >= 0 else len(page)]
         if text:
             parts.append(text)

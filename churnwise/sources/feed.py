@@ -41,12 +41,18 @@ def _as(name: str, type_name: str) -> Column:
 
 
 def _is_one_object(text: Column) -> Column:
-    """Whether the text ends where its first object ends: the parser itself
-    ignores what follows. Objects may be nested 20 deep."""
-    body = r"\{[^{}]*+\}"
-    for _ in range(20):
-        body = rf"\{{(?:[^{{}}]++|{body})*+\}}"
-    return F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "").rlike(f"^{body}$")
+    """Whether the text ends where its first object ends, however deep that is nested: the
+    parser itself ignores what follows."""
+    bare = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    braces = F.split(F.regexp_replace(bare, "[^{}]+", ""), "")
+
+    def depth(open_ones: Column, brace: Column) -> Column:
+        """Open objects after a brace; -1 before the first one and -2 once text follows the object."""
+        first, inside = open_ones == -1, open_ones > 0
+        after = F.when(brace == "{", open_ones + 1).otherwise(open_ones - 1)
+        return F.when(brace == "", open_ones).when(first & (brace == "{"), 1).when(inside, after).otherwise(-2)
+
+    return bare.startswith("{") & bare.endswith("}") & (F.aggregate(braces, F.lit(-1), depth) == 0)
 
 
 def parse_feed(lines: DataFrame, partitions: int | None = None) -> DataFrame:

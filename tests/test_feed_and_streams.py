@@ -236,3 +236,14 @@ def test_lines_with_more_than_one_valid_object_are_set_apart(spark):
     df = spark.createDataFrame(rows, "msgOffset long, receivedAt timestamp, line string")
     reasons = {r["msgOffset"]: r["reason"] for r in parse_feed(df).collect()}
     assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "schema"}
+
+
+def test_lines_nested_deeply_and_lines_with_more_than_an_object(spark):
+    # Lines made up for the test.
+    action = '{"ts": 1, "userId": "a", "sessionId": 1, "itemInSession": 0, "page": "Home", "status": 200%s}'
+    deep = action % (', "extra": ' + '{"x": ' * 50 + '"}}{"' + "}" * 50)
+    lines = [deep, action % ', "song": "a \\"quoted\\" {brace"', action % "" + " {}", action % "" + " x", "{}{}", "[1]", "}{", ""]
+    rows = [(i, None, line) for i, line in enumerate(lines)]
+    parsed = parse_feed(spark.createDataFrame(rows, "msgOffset long, receivedAt timestamp, line string"))
+    reasons = [r["reason"] for r in parsed.orderBy("msgOffset").collect()]
+    assert reasons == [None, None] + ["malformed"] * 6

@@ -632,12 +632,9 @@ def event_feed_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def streaming_session_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Session roll-ups kept by a restartable stream over the log; returns the current ones."""
-    root = output_dir(spark, table_dir, "session_stream")
-    query = session_stream.session_stream(
-        spark, table_path(table_dir, "listen_events"), f"{root}/sessions", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
-    return session_stream.current_sessions(spark, f"{root}/sessions")
+    folder = output_dir(spark, table_dir, "session_table")
+    session_stream.session_stream(spark, table_path(table_dir, "listen_events"), folder).awaitTermination()
+    return session_stream.current_sessions(spark, folder)
 
 
 def streaming_cancellation_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -663,7 +660,7 @@ def session_feature_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     log_path, quarantine_path = _ingest_paths(spark, table_dir)
     with staging():
         ingest.ingest(_feed(spark, table_dir), log, log_path, quarantine_path)
-    table = output_dir(spark, table_dir, "labelled_sessions_live")
+    table = output_dir(spark, table_dir, "labelled_sessions_by_account")
     with staging():
         return upsert.refresh_labelled_sessions(spark, log, table_path(table_dir, "listen_events"), log_path, table)
 

@@ -37,7 +37,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def child_names(spark: SparkSession, path: str, prefix: str, committed: bool = False) -> list[str]:
+    """Folders in ``path`` whose names start with ``prefix``, or only those that were written completely."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -46,11 +47,15 @@ def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str
         child = status.getPath()
         name = child.getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            if not committed or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 names.append(name)
     return sorted(names)
 
 
+def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    return child_names(spark, path, prefix, committed=True)
+
+
 def file_stamps(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     """The data files under ``paths``, each with its size and modification time."""
     found = {}
@@ -86,13 +91,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _new_id() -> str:
+def new_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``."""
-    target = f"{path.rstrip('/')}/version={_new_id()}"
+    target = f"{path.rstrip('/')}/version={new_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -118,17 +123,17 @@ def batch_written(spark: SparkSession, path: str, batch_id: str) -> bool:
     return bool(_committed_children(spark, path, f"batch={batch_id}."))
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str | None = None) -> bool:
-    """Append ``df`` to the table at ``path`` as one committed batch.
+def append_batch(df: DataFrame, path: str, batch_id: str | None = None, partition_by: list[str] | None = None) -> bool:
+    """Append ``df`` to the table at ``path`` as one committed batch, in folders by the given columns if any.
 
     With a ``batch_id`` the batch is written at most once: a retry of a batch
     that already committed writes nothing and returns False.
     """
     spark = df.sparkSession
-    key = batch_id if batch_id is not None else _new_id()
+    key = batch_id if batch_id is not None else new_id()
     if batch_id is not None and batch_written(spark, path, key):
         return False
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch={key}.{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(f"{path.rstrip('/')}/batch={key}.{uuid.uuid4().hex[:8]}")
     return True
 
 
@@ -185,7 +190,7 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | N
     not a recomputation.
     """
     spark = df.sparkSession
-    target = f"{shared_dir(spark)}/churnwise/stage/{label}-{_new_id()}"
+    target = f"{shared_dir(spark)}/churnwise/stage/{label}-{new_id()}"
     df.write.option("compression", "zstd").partitionBy(*(partition_by or [])).parquet(target)
     made = getattr(_REGISTRY, "made", None)
     if made is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import table_dir
 from churnwise.operators import sessions
 from churnwise.plans import ingest, labelled_sessions, upsert
+from churnwise.sources.buckets import read_buckets
 from churnwise.sources.feed import parse_feed
 from churnwise.sources.log import read_table
 from churnwise.sources.tables import read_batches
@@ -93,17 +94,18 @@ def test_session_stream_in_pieces_with_restart_equals_rollup(spark):
     log = read_table(spark, folder, "listen_events")
     ordered = log.withColumn("_i", F.monotonically_increasing_id())
     log_dir = split_into_files(spark, ordered, "_i", 5, f"{root}/log")
-    checkpoint = f"{root}/checkpoint"
     staged = f"{root}/staged"
     os.makedirs(staged)
     files = sorted(os.path.join(log_dir, d) for d in os.listdir(log_dir))
     for f in files[:3]:
         os.symlink(f, os.path.join(staged, os.path.basename(f)))
-    session_stream.session_stream(spark, f"{staged}/*", f"{root}/sessions", checkpoint, 1).awaitTermination()
+    session_stream.session_stream(spark, f"{staged}/*", root, 1, bucket_ids=50).awaitTermination()
     for f in files[3:]:
         os.symlink(f, os.path.join(staged, os.path.basename(f)))
-    session_stream.session_stream(spark, f"{staged}/*", f"{root}/sessions", checkpoint, 1).awaitTermination()
-    streamed = session_stream.current_sessions(spark, f"{root}/sessions")
+    session_stream.session_stream(spark, f"{staged}/*", root, 1, bucket_ids=50).awaitTermination()
+    stored = read_buckets(spark, f"{root}/sessions")
+    assert stored.count() == stored.select("userId", "sessionId").distinct().count()
+    streamed = session_stream.current_sessions(spark, root)
     expected = sessions.sessions_from_log(log).select(*sessions.ROLLUP_COLUMNS)
     assert streamed.count() == expected.count()
     exact = [c for c in sessions.ROLLUP_COLUMNS if c != "length"]
@@ -170,6 +172,23 @@ def test_upsert_twice_equals_full_rebuild(spark):
     assert diff.count() == 0
 
 
+def test_upsert_leaves_the_files_of_other_accounts(spark):
+    log = read_table(spark, table_dir("sf0.001"), "listen_events")
+    table = f"{scratch()}/table"
+    upsert.build_table(log, table)
+    before = set(read_buckets(spark, table).inputFiles())
+    one = log.where("level = 'paid' and registration is not null").select("userId").first()[0]
+    new = log.where(F.col("userId") == one).limit(1).withColumn("ts", F.col("ts") + 1)
+    found = upsert.upsert_labelled_sessions(spark, log.unionByName(new), new, table)
+    after = set(read_buckets(spark, table).inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 1
+    rebuilt = labelled_sessions.build_labelled_sessions(log.unionByName(new))
+    assert found.select("userId", "sessionId", "itemInSession", "churn").exceptAll(
+        rebuilt.select("userId", "sessionId", "itemInSession", "churn")
+    ).isEmpty()
+    assert found.count() == rebuilt.count()
+
+
 def test_known_actions_removed_alike_with_and_without_broadcast(spark):
     folder = table_dir("odd")
     log = read_table(spark, folder, "listen_events")

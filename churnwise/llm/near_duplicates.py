@@ -4,18 +4,20 @@ A text is its sequence of five-word shingles, each labelled with its occurrence
 of several random orders picks the two smallest labelled shingles and keeps them in the order
 of the text; texts that share such a pair are candidates. Unlike a plain MinHash this notices
 when passages have changed places. Candidates are verified by aligning their shingles.
-In a group of candidates each is compared with two of them only. Where texts are unlike those
-two, they are compared again with texts that share shingles which the two do not have.
+In a group of candidates each is compared with two of them only. Texts that these comparisons
+left apart are compared once more if they share one of their rarest shingles, as any two
+texts do that are similar.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
@@ -36,8 +38,8 @@ RUNS = (1, 2, 4)
 #: Sketches that a pair shares to be aligned. One at similarity 0.8 shares about 10 and has
 #: fewer than 3 three times in 100,000.
 SHARED = 3
-#: Shingles by which texts meet that are compared again, the smallest of those not in the other text.
-BEYOND = 64
+#: Ratio of the longest to the shortest text of one length class.
+CLASS_RATIO = 1.03
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -136,72 +138,109 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, wanted: float) -> float:
 
 
 def sketch_groups(texts: DataFrame) -> DataFrame:
-    """The groups of each text: `key`, `usual`, `group` and `linked`."""
+    """The groups of each text: `key`, `usual` and `group`."""
     around = F.concat("sketches", "sketches")
     runs = [F.xxhash64(F.lit(run), F.slice(around, place + 1, run)) for run in RUNS for place in range(SKETCHES)]
-    return texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"), F.lit(False).alias("linked"))
+    return texts.select("key", "usual", F.explode(F.array(*runs)).alias("group"))
 
 
-def groups_beyond(compared: DataFrame, latest: DataFrame, texts: DataFrame) -> DataFrame:
-    """Groups of texts that were compared with the same text and share a shingle it does not have.
-
-    `linked` marks the texts that are similar to that text, and so linked already. Only
-    texts that some text was unlike can hide a link, so a group holds at least one of them.
-    """
-    sides = [F.struct(F.col(x).alias("leader"), F.col(y).alias("key"), "similar", F.col(f"beyond_{y}").alias("beyond")) for x, y in ("ab", "ba")]
-    each = compared.select(F.explode(F.array(*sides)).alias("side")).select("side.*")
-    changed = small(latest.select(F.explode(F.array("a", "b")).alias("leader")).distinct())  # the others' groups are known
-    met = each.join(changed, "leader", "left_semi").select("key", "leader", "similar", F.explode("beyond").alias("shingle"))
-    met = met.select("key", F.xxhash64("leader", "shingle").alias("group"), F.col("similar").alias("linked"))
-    unlike = materialize(met.where("not linked"), "unlike")
-    hiding = small(materialize(unlike.select("group").distinct(), "hiding"))
-    linked = met.where("linked").join(hiding, "group", "left_semi").select("key", "group", "linked")
-    return unlike.union(linked).join(small(texts.select("key", "usual")), "key")
+def with_enough_shared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    of_a, of_b = (small(texts.select(F.col("key").alias(c), F.col("sketches").alias(f"sketches_{c}"))) for c in "ab")
+    shared = F.size(F.array_intersect("sketches_a", "sketches_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").where(shared >= SHARED).select("a", "b")
 
 
-def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) that connect similar texts, a bounded number per text and group.
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) that connect similar texts, a bounded number per text.
 
     `texts` has a key, its sketches and `usual`, the number of texts its sketches are shared
-    with; `members` has the groups. In each group everyone is paired with two texts: the most usual one, which has the
+    with. In each group everyone is paired with two texts: the most usual one, which has the
     fewest changes of its own, and the one with the smallest key. The same texts tend to lead
-    all the groups they are in, so few different pairs arise. Two linked members are not paired.
+    all the groups they are in, so few different pairs arise.
     """
-    one = F.struct("key", "linked")
+    members = sketch_groups(texts)
     leaders = members.groupBy("group").agg(
-        F.max_by(one, F.struct("usual", "key")).alias("usual_one"), F.min_by(one, "key").alias("least_one"), F.count("*").alias("texts")
+        F.max_by("key", F.struct("usual", "key")).alias("usual_one"), F.min("key").alias("least_one"), F.count("*").alias("texts")
     )
-    led = members.join(leaders.where("texts > 1"), "group").select("key", "linked", F.explode(F.array("usual_one", "least_one")).alias("leader"))
-    led = led.where("key <> leader.key and not (linked and leader.linked)")
-    pairs = led.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
-    of_a, of_b = (small(texts.select(F.col("key").alias(c), F.col("sketches").alias(f"sketches_{c}"))) for c in "ab")
-    shared = F.size(F.array_intersect("sketches_a", "sketches_b"))
-    return pairs.join(of_a, "a").join(of_b, "b").where(shared >= SHARED).select("a", "b")
+    led = members.join(leaders.where("texts > 1"), "group").select("key", F.explode(F.array("usual_one", "least_one")).alias("leader"))
+    pairs = led.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    return with_enough_shared(pairs, texts)
 
 
-def beyond(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest shingles of `a` that `b` does not have."""
-    return np.sort(np.setdiff1d(a, b, assume_unique=True))[:BEYOND]
+def texts_left_apart(compared: DataFrame) -> DataFrame:
+    """`key` and `component` of the texts that may be similar to one of another component.
 
+    Two similar texts met the same leader. If they are in different components, one of them was
+    unlike the leader and is in another component than it.
+    """
+    found = connected_components(compared.where("similar").select("a", "b"))
+    keys = compared.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    places = keys.join(found.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("component"))
+    places = materialize(places, "places")
+    of_a, of_b = (small(places.select(F.col("key").alias(c), F.col("component").alias(f"in_{c}"))) for c in "ab")
+    unlike = compared.where("not similar").select("a", "b").join(of_a, "a").join(of_b, "b").where("in_a <> in_b")
+    apart = materialize(unlike.select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct(), "apart")
+    return materialize(places.join(small(apart), "component", "left_semi").select("key", "component"), "texts-apart")
+
+
+def rare_shingles(apart: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """The shingles by which texts of different components can meet: `key`, `component`, `shingle`, `own` and `other`.
+
+    Texts of n and m shingles with the wanted similarity have at least c = w / (1 + w) * (n + m) in
+    common, so one of the n - c + 1 rarest of the one is among the m - c + 1 rarest of the other.
+    `own` and `other` are the length classes of a text and of those it can meet by the shingle.
+    """
+    texts = materialize(shingles.join(small(apart), "key").select("key", "component", "shingles"), "shingles-apart")
+    each = texts.select("key", F.size("shingles").alias("n"), "component", F.explode("shingles").alias("shingle"))
+    common = materialize(each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "common-shingles")
+    ranked = each.join(small(common), "shingle").groupBy("key", "n", "component").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    most = F.floor((1 - wanted) * F.col("n") + 1e-6) + 1
+    unique = F.col("n") - F.size("common")  # these are rarer than all common ones
+    rare = F.slice("common", F.lit(1), F.greatest(most - unique, F.lit(0)).cast("int"))
+    ranked = ranked.select("key", "n", "component", unique.alias("unique"), F.posexplode(rare).alias("at", "one"))
+
+    def length_class(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(CLASS_RATIO) + 1e-9)
+
+    others = F.sequence(length_class(F.col("n") * wanted - 1e-6), length_class(F.col("n") / wanted + 1e-6))
+    met = ranked.select("*", length_class(F.col("n")).alias("own"), F.explode(others).alias("other"))
+    shortest = F.greatest(F.pow(F.lit(CLASS_RATIO), F.col("other")), F.col("n") * wanted)
+    needed = F.col("n") - F.ceil(wanted / (1 + wanted) * (F.col("n") + shortest) - 1e-6) + 1
+    return met.where(F.col("unique") + F.col("at") < needed).select("key", "component", F.col("one.shingle").alias("shingle"), "own", "other")
 
-def compare_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
-    """For each pair, whether its texts align with a similarity of at least `wanted`.
 
-    `beyond_a` and `beyond_b` have shingles of one text that the other does not have.
+def pairs_left_apart(apart: DataFrame, shingles: DataFrame, texts: DataFrame, wanted: float) -> DataFrame:
+    """All pairs of texts of different components that can have the wanted similarity.
+
+    Where many texts meet, most are in one component already. Only the others are paired.
     """
+    rare = rare_shingles(apart, shingles, wanted)
+    group = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("group")
+    members = materialize(rare.select("key", "component", group, "own", "other"), "meetings")
+    sizes = members.groupBy("group", "component").agg(F.count("*").alias("texts"))
+    main = sizes.groupBy("group").agg(F.max_by("component", F.struct("texts", "component")).alias("main"), F.count("*").alias("components"))
+    main = materialize(main.where("components > 1").select("group", "main"), "mixed-groups")
+    mixed = materialize(members.join(small(main), "group"), "mixed-meetings")
+    few = mixed.where("component <> main").select("group", F.col("key").alias("one"), F.col("component").alias("in_one"), F.col("own").alias("other"))
+    pairs = few.join(mixed, ["group", "other"]).where("component <> in_one")
+    pairs = pairs.select(F.least("key", "one").alias("a"), F.greatest("key", "one").alias("b")).distinct()
+    return with_enough_shared(pairs, texts)
+
+
+def compare_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """For each pair, whether its texts align with a similarity of at least `wanted`."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.asarray(batch.column(c).values) for c in ("of_a", "of_b"))
             i, j = (np.asarray(batch.column(c).offsets) for c in ("of_a", "of_b"))
-            texts = [(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]) for k in range(batch.num_rows)]
+            texts = ((left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]) for k in range(batch.num_rows))
             similar = pa.array([aligned_similarity(a, b, wanted) >= wanted - 1e-9 for a, b in texts], pa.bool_())
-            rests = [pa.array([beyond(*x) for x in side], pa.list_(pa.int64())) for side in (texts, [(b, a) for a, b in texts])]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), similar, *rests], ["a", "b", "similar", "beyond_a", "beyond_b"])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), similar], ["a", "b", "similar"])
 
     of_a, of_b = (shingles.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = of_a.join(small(pairs), "a").join(of_b, "b").select("a", "b", "of_a", "of_b")
-    return both.mapInArrow(run, "a binary, b binary, similar boolean, beyond_a array<long>, beyond_b array<long>")
+    return both.mapInArrow(run, "a binary, b binary, similar boolean")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,15 +261,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
         shared = each.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
         usual = each.join(shared, "sketch", "left").groupBy("key").agg(F.sum("texts").alias("usual")).where("usual > 0")
         texts = materialize(sketches.join(usual, "key"), "texts-with-shared-sketches")
-        pairs = materialize(candidate_pairs(texts, sketch_groups(texts)), "pairs")
+        pairs = materialize(candidate_pairs(texts), "pairs")
         paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
         shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
         compared = materialize(compare_pairs(pairs, shingles, similarity), "compared")
-        while not pairs.isEmpty():
-            again = candidate_pairs(texts, materialize(groups_beyond(compared, pairs, texts), "groups"))
-            pairs = materialize(again.join(small(compared.select("a", "b")), ["a", "b"], "left_anti"), "pairs")
-            compared = compared.union(materialize(compare_pairs(pairs, shingles, similarity), "compared"))
+        more = materialize(pairs_left_apart(texts_left_apart(compared), shingles, texts, similarity), "pairs")
+        more = more.join(small(pairs), ["a", "b"], "left_anti")
+        compared = compared.union(materialize(compare_pairs(more, shingles, similarity), "compared"))
         links = compared.where("similar").select("a", "b")
         degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
         components = connected_components(links).withColumnRenamed("node", "key")

@@ -184,20 +184,20 @@ def texts_left_apart(compared: DataFrame) -> DataFrame:
 
 
 def rare_shingles(apart: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
-    """The shingles by which texts of different components can meet: `key`, `component`, `shingle`, `own` and `other`.
+    """The shingles by which texts of different components can meet: `key`, `unique`, `shingle`, `own` and `other`.
 
     Texts of n and m shingles with the wanted similarity have at least c = w / (1 + w) * (n + m) in
     common, so one of the n - c + 1 rarest of the one is among the m - c + 1 rarest of the other.
     `own` and `other` are the length classes of a text and of those it can meet by the shingle.
     """
-    texts = materialize(shingles.join(small(apart), "key").select("key", "component", "shingles"), "shingles-apart")
-    each = texts.select("key", F.size("shingles").alias("n"), "component", F.explode("shingles").alias("shingle"))
+    texts = materialize(shingles.join(small(apart), "key", "left_semi").select("key", "shingles"), "shingles-apart")
+    each = texts.select("key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = materialize(each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "common-shingles")
-    ranked = each.join(small(common), "shingle").groupBy("key", "n", "component").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    ranked = each.join(small(common), "shingle").groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
     most = F.floor((1 - wanted) * F.col("n") + 1e-6) + 1
     unique = F.col("n") - F.size("common")  # these are rarer than all common ones
     rare = F.slice("common", F.lit(1), F.greatest(most - unique, F.lit(0)).cast("int"))
-    ranked = ranked.select("key", "n", "component", unique.alias("unique"), F.posexplode(rare).alias("at", "one"))
+    ranked = ranked.select("key", "n", unique.alias("unique"), F.posexplode(rare).alias("at", "one"))
 
     def length_class(n: Column) -> Column:
         return F.floor(F.log(n) / math.log(CLASS_RATIO) + 1e-9)
@@ -206,25 +206,42 @@ def rare_shingles(apart: DataFrame, shingles: DataFrame, wanted: float) -> DataF
     met = ranked.select("*", length_class(F.col("n")).alias("own"), F.explode(others).alias("other"))
     shortest = F.greatest(F.pow(F.lit(CLASS_RATIO), F.col("other")), F.col("n") * wanted)
     needed = F.col("n") - F.ceil(wanted / (1 + wanted) * (F.col("n") + shortest) - 1e-6) + 1
-    return met.where(F.col("unique") + F.col("at") < needed).select("key", "component", F.col("one.shingle").alias("shingle"), "own", "other")
+    return met.where(F.col("unique") + F.col("at") < needed).select("key", "unique", F.col("one.shingle").alias("shingle"), "own", "other")
 
 
-def pairs_left_apart(apart: DataFrame, shingles: DataFrame, texts: DataFrame, wanted: float) -> DataFrame:
-    """All pairs of texts of different components that can have the wanted similarity.
-
-    Where many texts meet, most are in one component already. Only the others are paired.
-    """
-    rare = rare_shingles(apart, shingles, wanted)
+def meetings(apart: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
+    """The groups in which texts of different components meet: `key`, `unique`, `group`, `own` and `other`."""
     group = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("group")
-    members = materialize(rare.select("key", "component", group, "own", "other"), "meetings")
+    return materialize(rare_shingles(apart, shingles, wanted).select("key", "unique", group, "own", "other"), "meetings")
+
+
+def mixed_meetings(met: DataFrame, apart: DataFrame) -> DataFrame:
+    """The groups that hold several components, with each text's and the most frequent one (`main`)."""
+    members = materialize(met.join(small(apart), "key"), "members")
     sizes = members.groupBy("group", "component").agg(F.count("*").alias("texts"))
     main = sizes.groupBy("group").agg(F.max_by("component", F.struct("texts", "component")).alias("main"), F.count("*").alias("components"))
     main = materialize(main.where("components > 1").select("group", "main"), "mixed-groups")
-    mixed = materialize(members.join(small(main), "group"), "mixed-meetings")
+    return materialize(members.join(small(main), "group"), "mixed-meetings")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("key", "one").alias("a"), F.greatest("key", "one").alias("b")).distinct()
+
+
+def pairs_with_plainest(mixed: DataFrame) -> DataFrame:
+    """Each text with the one of its group that has the fewest shingles of its own, which connects most of them."""
+    plainest = mixed.groupBy("group").agg(F.min(F.struct("unique", "key", "component")).alias("plain"))
+    pairs = mixed.join(plainest, "group").where("component <> plain.component")
+    return ordered_pairs(pairs.select("key", F.col("plain.key").alias("one")))
+
+
+def pairs_left_apart(mixed: DataFrame) -> DataFrame:
+    """All pairs of texts of different components that can have the wanted similarity.
+
+    Where many texts meet, most are in one component already. Only the others are paired.
+    """
     few = mixed.where("component <> main").select("group", F.col("key").alias("one"), F.col("component").alias("in_one"), F.col("own").alias("other"))
-    pairs = few.join(mixed, ["group", "other"]).where("component <> in_one")
-    pairs = pairs.select(F.least("key", "one").alias("a"), F.greatest("key", "one").alias("b")).distinct()
-    return with_enough_shared(pairs, texts)
+    return ordered_pairs(few.join(mixed, ["group", "other"]).where("component <> in_one"))
 
 
 def compare_pairs(pairs: DataFrame, shingles: DataFrame, wanted: float) -> DataFrame:
@@ -266,9 +283,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
         shingles = hashed.join(small(paired), "key", "left_semi").mapInArrow(shingle_batches, "key binary, shingles array<long>")
         shingles = materialize(shingles.dropDuplicates(["key"]), "shingles")
         compared = materialize(compare_pairs(pairs, shingles, similarity), "compared")
-        more = materialize(pairs_left_apart(texts_left_apart(compared), shingles, texts, similarity), "pairs")
-        more = more.join(small(pairs), ["a", "b"], "left_anti")
-        compared = compared.union(materialize(compare_pairs(more, shingles, similarity), "compared"))
+        met = meetings(texts_left_apart(compared), shingles, similarity)
+        for pair_up in (pairs_with_plainest, pairs_left_apart):
+            more = with_enough_shared(pair_up(mixed_meetings(met, texts_left_apart(compared))), texts)
+            more = materialize(more.join(small(compared.select("a", "b")), ["a", "b"], "left_anti"), "pairs")
+            compared = compared.union(materialize(compare_pairs(more, shingles, similarity), "compared"))
         links = compared.where("similar").select("a", "b")
         degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
         components = connected_components(links).withColumnRenamed("node", "key")

@@ -2,7 +2,8 @@
 
 One account may hold a large share of the log. Its actions are therefore never ordered in
 one task: they are first folded hour by hour into runs on the same tier, and only these runs,
-a few per hour at most, are joined up per account.
+a few per hour at most, are joined up per account. Most hours have one tier and no cancellation,
+so their run follows from sums; only the actions of the other hours are put in order.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import CHURN_PAGE, utc_day
 from churnwise.operators.economics import PRICE
+from churnwise.operators.ordering import BROADCAST_ROWS
 from churnwise.sources.tables import materialize
 
 MS_PER_HOUR = 3_600_000
@@ -37,16 +39,8 @@ def account_actions(events: DataFrame) -> DataFrame:
     return events.where(F.col("ts").isNotNull() & (F.col("userId") != ""))
 
 
-def _tier_runs(events: DataFrame) -> DataFrame:
-    """Stretches of one account's actions in one hour without a change of tier or a return.
-
-    ``confirmed_at`` is the first cancellation confirmation in the stretch; the flags say
-    whether its first and last actions are confirmations.
-    """
-    rows = account_actions(events).select(
-        "userId", F.floor(F.col("ts") / MS_PER_HOUR).alias("hour"), "ts", "sessionId", "itemInSession", "page", "level",
-        F.coalesce(F.col("page") == CHURN_PAGE, F.lit(False)).alias("confirms"),
-    )
+def _ordered_runs(rows: DataFrame) -> DataFrame:
+    """The runs of hours whose actions have to be put in order."""
     in_order = Window.partitionBy("userId", "hour").orderBy("ts", "sessionId", "itemInSession", "page", "level")
     returns = F.lag("confirms").over(in_order) & ~F.col("confirms")
     changes = ~F.col("level").eqNullSafe(F.lag("level").over(in_order))
@@ -62,6 +56,29 @@ def _tier_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def _tier_runs(events: DataFrame) -> DataFrame:
+    """Stretches of one account's actions in one hour without a change of tier or a return.
+
+    ``confirmed_at`` is the first cancellation confirmation in the stretch; the flags say
+    whether its first and last actions are confirmations.
+    """
+    rows = account_actions(events).select(
+        "userId", F.floor(F.col("ts") / MS_PER_HOUR).alias("hour"), "ts", "sessionId", "itemInSession", "page", "level",
+        F.coalesce(F.col("page") == CHURN_PAGE, F.lit(False)).alias("confirms"),
+    )
+    hours = rows.groupBy("userId", "hour", "level").agg(F.min("ts").alias("started"), F.max("confirms").alias("confirms"))
+    hours = materialize(hours, "tier-hours")
+    mixed = hours.groupBy("userId", "hour").agg(F.count("*").alias("tiers"), F.max("confirms").alias("confirms"))
+    mixed = materialize(mixed.where("tiers > 1 or confirms").select("userId", "hour"), "mixed-hours")
+    if mixed.count() <= BROADCAST_ROWS:
+        mixed = F.broadcast(mixed)
+    plain = hours.join(mixed, ["userId", "hour"], "left_anti").select(
+        "userId", "hour", F.lit(1).cast("long").alias("run"), "level", "started", F.lit(None).cast("long").alias("confirmed_at"),
+        F.lit(False).alias("first_confirms"), F.lit(False).alias("last_confirms"),
+    )
+    return plain.unionByName(_ordered_runs(rows.join(mixed, ["userId", "hour"], "left_semi")))
+
+
 def subscription_periods(events: DataFrame) -> DataFrame:
     """Each account's unbroken periods on one tier and how each ended.
 

@@ -55,6 +55,15 @@ def test_periods_do_not_depend_on_repeats_or_order(spark, seed):
     ]
 
 
+def test_only_hours_with_a_change_are_put_in_order(spark, monkeypatch):
+    rows = [{"userId": "a", "ts": i * HOUR // 10, "level": "paid"} for i in range(200)]
+    ordered, put_in_order = [], subscriptions._ordered_runs
+    monkeypatch.setattr(subscriptions, "_ordered_runs", lambda rows: ordered.append(rows.count()) or put_in_order(rows))
+    found = rows_of(subscriptions.subscription_periods(log_of(spark, rows + [{"userId": "a", "ts": 5 * HOUR + 1, "level": "free"}])))
+    assert ordered == [11]
+    assert sorted(r[1:3] for r in found) == [(1, "paid"), (2, "free"), (3, "paid")]
+
+
 def test_movements_balance_and_keep_quiet_weeks(spark):
     table = subscriptions.subscriber_movements(log_of(spark, HISTORY)).orderBy("week_start").drop("monthly_revenue")
     weeks = [r[1:] for r in rows_of(table)]

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.cleaning import validate_events
 from churnwise.sources.schema import LOG_COLUMNS
-from churnwise.sources.tables import read_latest, write_version
+from churnwise.sources.tables import open_files, read_latest, write_version
+
+#: The clean log and the quarantine are written side by side, one file each per task.
+PARTS = 2
 
 
 def validate_log(events: DataFrame, table_path: str) -> DataFrame:
     """Write the tagged log and return it, read back from the written version."""
     tagged = validate_events(events)
     part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    write_version(tagged.withColumn("part", part), table_path, partition_by=["part"])
+    with open_files(events.sparkSession, PARTS + 1):
+        write_version(tagged.withColumn("part", part), table_path, partition_by=["part"])
     return read_latest(events.sparkSession, table_path)
 
 

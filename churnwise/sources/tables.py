@@ -95,6 +95,21 @@ def new_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task of a write by columns keep up to ``most`` files open inside the block.
+
+    Spark otherwise sorts all rows by these columns first, which spills where a task has many.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``."""
     target = f"{path.rstrip('/')}/version={new_id()}"

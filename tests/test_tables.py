@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from churnwise.plans import validation
 from churnwise.sources import tables
 
+from actions import log_of
+
 
 def small(spark, values):
     return spark.createDataFrame([(v,) for v in values], "v long")
@@ -45,3 +48,13 @@ def test_fingerprint_changes_with_the_input(spark):
     assert before == tables.fingerprint(spark, [f"{root}/t"])
     small(spark, [2]).write.mode("append").parquet(f"{root}/t")
     assert before != tables.fingerprint(spark, [f"{root}/t"])
+
+
+def test_log_parts_are_written_without_a_sort(spark, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], validation.write_version
+    monkeypatch.setattr(validation, "write_version", lambda *a, **k: seen.append(int(spark.conf.get(name))) or write(*a, **k))
+    before, root = spark.conf.get(name), tempfile.mkdtemp(prefix="tables-")
+    log = log_of(spark, [{"userId": "a", "ts": None if i % 2 else i} for i in range(10)]).coalesce(1)
+    assert validation.validate_log(log, root).count() == 10
+    assert seen[0] > validation.PARTS and spark.conf.get(name) == before
+    assert validation.quarantine(spark, root).where("reason = 'null_ts'").count() == 5

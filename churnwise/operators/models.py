@@ -178,13 +178,28 @@ def compare_models(wide: DataFrame, n_slots: int, kinds: list[str] = MODEL_KINDS
     )
 
 
+def distinct_fits(grid: list[Setting]) -> list[list[Setting]]:
+    """The different fits that ``grid`` asks for: those with one penalty together, by their limit of steps."""
+    found: dict[tuple[float, float], list[Setting]] = {}
+    for s in sorted(set(map(effective, grid)), key=lambda s: s.max_iter):
+        found.setdefault((s.reg_param, s.elastic_net_param), []).append(s)
+    return list(found.values())
+
+
+def effective(s: Setting) -> Setting:
+    """Without a penalty its elastic-net mix makes no difference."""
+    return s if s.reg_param else Setting(s.reg_param, 0.0, s.max_iter)
+
+
 def grid_search(
     wide: DataFrame, n_slots: int, grid: list[Setting] | None = None, folds: int = 3, parallelism: int = 4
 ) -> tuple[DataFrame, Setting]:
     """Mean cross-validated AUC of every setting; the highest wins, the
     earliest setting on a tie. Each fold's feature stages are fitted once and
     shared by all settings of that fold, whose fits run ``parallelism`` at a
-    time (each fit is itself a distributed job)."""
+    time (each fit is itself a distributed job). Settings with the same penalty
+    take the same steps, so a fit that ends before its limit of steps also
+    gives the model of those with a higher limit."""
     grid = grid if grid is not None else tuning_grid()
     spark = wide.sparkSession
     # Exact area (no binning) from MLlib's distributed sort of the scores.
@@ -194,19 +209,25 @@ def grid_search(
     for i in range(folds):
         train, valid = wide.where(F.col("fold") != i), wide.where(F.col("fold") == i)
         features = Pipeline(stages=churn_pipeline(n_slots, "logistic_regression").getStages()[:2]).fit(train)
-        train_f = features.transform(train).select("features", LABEL).persist()
-        valid_f = features.transform(valid).select("features", LABEL).persist()
+        train_f, valid_f = (features.transform(rows).select("features", LABEL).persist() for rows in (train, valid))
         both_classes = valid_f.select(LABEL).distinct().count() == 2
 
-        def run(setting: Setting, train_f=train_f, valid_f=valid_f) -> float | None:
+        def run(setting: Setting, train_f=train_f, valid_f=valid_f) -> tuple[float, bool]:
             model = classifier("logistic_regression", setting).fit(train_f)
-            return auc_of.evaluate(model.transform(valid_f)) if both_classes else None
+            steps = len(model.summary.objectiveHistory) - 1  # the first value is that before any step
+            return auc_of.evaluate(model.transform(valid_f)), steps < setting.max_iter
 
+        aucs: dict[Setting, float] = {}
+        fits = distinct_fits(grid) if both_classes else []
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for j, auc in enumerate(pool.map(run, grid)):
-                if auc is not None:
-                    sums[j] += auc
-                    counted[j] += 1
+            for same, (auc, ended) in zip(fits, pool.map(run, [same[0] for same in fits])):
+                aucs.update(dict.fromkeys(same if ended else same[:1], auc))
+            more = [s for same in fits for s in same if s not in aucs]
+            aucs.update(zip(more, (auc for auc, _ in pool.map(run, more))))
+        for j, setting in enumerate(grid):
+            if effective(setting) in aucs:
+                sums[j] += aucs[effective(setting)]
+                counted[j] += 1
         train_f.unpersist()
         valid_f.unpersist()
     means = [s / c if c else None for s, c in zip(sums, counted)]

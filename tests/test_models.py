@@ -46,6 +46,27 @@ def test_grid_search_picks_the_earliest_best_setting(spark):
     assert best == grid[0]
 
 
+def test_grid_search_repeats_no_fit(spark, monkeypatch):
+    fits, classifier = [], models.classifier
+    monkeypatch.setattr(models, "classifier", lambda kind, setting=None, seed=1: fits.append(setting) or classifier(kind, setting, seed))
+    grid = models.tuning_grid(reg_params=[0.0, 0.1], max_iters=[1, 100, 200])
+    table, _ = models.grid_search(toy(spark), 3, grid, folds=1)
+    fits = [s for s in fits if s]
+    # One step never suffices, a hundred do for each of the three different penalties.
+    assert len(fits) == len(set(fits)) and {s.max_iter for s in fits} == {1, 100, 200}
+    assert {(s.reg_param, s.elastic_net_param) for s in fits} == {(0.0, 0.0), (0.1, 0.0), (0.1, 0.5)}
+    aucs = {(r["regParam"], r["elasticNetParam"], r["maxIter"]): r["mean_auc"] for r in table.collect()}
+    assert len(aucs) == len(grid) and None not in aucs.values()
+
+
+def test_a_fit_that_ended_serves_higher_limits(spark, monkeypatch):
+    fits, classifier = [], models.classifier
+    monkeypatch.setattr(models, "classifier", lambda kind, setting=None, seed=1: fits.append(setting) or classifier(kind, setting, seed))
+    table, _ = models.grid_search(toy(spark), 3, models.tuning_grid([0.1], [0.0], [100, 200]), folds=1)
+    assert [s.max_iter for s in fits if s] == [100]
+    assert len({r["mean_auc"] for r in table.collect()}) == 1
+
+
 def test_cross_validation_reports_each_round_and_the_mean(spark):
     cv = models.cross_validate(toy(spark), 3, "logistic_regression").collect()
     rounds = sorted(r["fold_round"] for r in cv if r["fold_round"] is not None)

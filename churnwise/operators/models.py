@@ -38,6 +38,9 @@ REG_PARAMS = [0.0, 0.01, 0.1]
 ELASTIC_NET_PARAMS = [0.0, 0.5]
 MAX_ITERS = [50, 100, 200]
 
+# Sessions (about 0.5 KB each) that one task of a fit holds in memory.
+SESSIONS_PER_PART = 500_000
+
 
 def baseline_metrics(test: DataFrame, label: str = "churn") -> DataFrame:
     """Score the constant never-churns prediction: AUC 0.5 when both classes
@@ -191,6 +194,15 @@ def effective(s: Setting) -> Setting:
     return s if s.reg_param else Setting(s.reg_param, 0.0, s.max_iter)
 
 
+def in_large_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more parts than the cluster has cores, or than their number calls for.
+
+    Every step of a fit sends a result per part to the driver.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, -(-rows.count() // SESSIONS_PER_PART)))
+
+
 def grid_search(
     wide: DataFrame, n_slots: int, grid: list[Setting] | None = None, folds: int = 3, parallelism: int = 4
 ) -> tuple[DataFrame, Setting]:
@@ -209,7 +221,7 @@ def grid_search(
     for i in range(folds):
         train, valid = wide.where(F.col("fold") != i), wide.where(F.col("fold") == i)
         features = Pipeline(stages=churn_pipeline(n_slots, "logistic_regression").getStages()[:2]).fit(train)
-        train_f, valid_f = (features.transform(rows).select("features", LABEL).persist() for rows in (train, valid))
+        train_f, valid_f = (in_large_parts(features.transform(rows).select("features", LABEL)).persist() for rows in (train, valid))
         both_classes = valid_f.select(LABEL).distinct().count() == 2
 
         def run(setting: Setting, train_f=train_f, valid_f=valid_f) -> tuple[float, bool]:

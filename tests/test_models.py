@@ -59,6 +59,11 @@ def test_grid_search_repeats_no_fit(spark, monkeypatch):
     assert len(aucs) == len(grid) and None not in aucs.values()
 
 
+def test_rows_of_a_fit_are_in_few_parts(spark):
+    rows = models.in_large_parts(toy(spark).repartition(500))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 60
+
+
 def test_a_fit_that_ended_serves_higher_limits(spark, monkeypatch):
     fits, classifier = [], models.classifier
     monkeypatch.setattr(models, "classifier", lambda kind, setting=None, seed=1: fits.append(setting) or classifier(kind, setting, seed))

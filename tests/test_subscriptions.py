@@ -64,6 +64,14 @@ def test_only_hours_with_a_change_are_put_in_order(spark, monkeypatch):
     assert sorted(r[1:3] for r in found) == [(1, "paid"), (2, "free"), (3, "paid")]
 
 
+def test_movements_do_not_put_steady_accounts_in_order(spark, monkeypatch):
+    ordered, put_in_order = [], subscriptions._ordered_runs
+    monkeypatch.setattr(subscriptions, "_ordered_runs", lambda rows: ordered.append(rows.count()) or put_in_order(rows))
+    log = log_of(spark, [{"userId": str(i % 3), "ts": i * HOUR, "level": "paid"} for i in range(30)])
+    assert [r["joined"] for r in subscriptions.subscriber_movements(log).collect()] == [3]
+    assert ordered == [0]
+
+
 def test_movements_balance_and_keep_quiet_weeks(spark):
     table = subscriptions.subscriber_movements(log_of(spark, HISTORY)).orderBy("week_start").drop("monthly_revenue")
     weeks = [r[1:] for r in rows_of(table)]

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.exchange import small
+from churnwise.llm.exchange import pieces, small
 from churnwise.llm.texts import id_and_text, words_of
 from churnwise.llm.workers import ship_package
 from churnwise.sources.tables import materialize, staging
@@ -38,6 +39,8 @@ RUNS = (1, 2, 4)
 #: Sketches that a pair shares to be aligned. One at similarity 0.8 shares about 10 and has
 #: fewer than 3 three times in 100,000.
 SHARED = 3
+#: Words whose shingles are made at once.
+WORDS = 250_000
 #: Ratio of the longest to the shortest text of one length class.
 CLASS_RATIO = 1.03
 
@@ -99,7 +102,7 @@ def word_hashes(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(pieces(batch, "words", WORDS) for batch in batches):
         words, ends = word_hashes(batch.column("words"))
         if len(words):
             shingles, shingle_ends = labelled_shingles(words, ends)
@@ -110,7 +113,7 @@ def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def shingle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(pieces(batch, "words", WORDS) for batch in batches):
         words, ends = word_hashes(batch.column("words"))
         shingles, ends = labelled_shingles(words, ends) if len(words) else (words, ends)
         lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(shingles.view(np.int64)))

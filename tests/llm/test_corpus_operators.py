@@ -227,3 +227,16 @@ def test_digests_follow_the_ids(spark):
     encoded = spark.createDataFrame([(1, [5, 17], "ab"), (2, [], "")], "doc_id long, token_ids array<int>, decoded string")
     rows = sentence_pieces.digests(encoded).collect()
     assert [r["ids_sha256"] for r in rows] == [hashlib.sha256(x).hexdigest() for x in (b"5,17", b"")]
+
+
+def test_sketches_are_made_of_a_bounded_number_of_words():
+    import pyarrow as pa
+
+    from churnwise.llm import near_duplicates
+
+    words = [[7 * i + k for k in range(1000)] for i in range(600)]
+    batch = pa.record_batch([pa.array([bytes([i % 256, i // 256]) for i in range(600)]), pa.array(words, pa.list_(pa.int64()))], ["key", "words"])
+    found = list(near_duplicates.sketch_batches([batch]))
+    assert [b.num_rows for b in found] == [250, 250, 100]
+    alone = [next(near_duplicates.sketch_batches([batch.slice(i, 1)])) for i in (0, 250, 599)]
+    assert [b.to_pylist()[0] for b in alone] == [found[0].to_pylist()[0], found[1].to_pylist()[0], found[2].to_pylist()[-1]]

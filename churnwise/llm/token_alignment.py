@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.exchange import pieces
 from churnwise.llm.texts import id_and_text
 from churnwise.llm.workers import ship_package
-from churnwise.sources.tables import materialize
+from churnwise.sources.tables import materialize, session_setting
 
 #: A space that both tokenizers begin a new token with, whatever stands around the two words.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -37,6 +37,8 @@ BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 PIECE = 2_000_000
 #: Words that are encoded in one go, as a text.
 RUN = 1000
+#: Texts that a worker gets at once; each brings some hundred links.
+ROWS = 1000
 #: Links that are summed up at once.
 LINKS = 1_000_000
 #: Pairs of ids (24 bytes each) up to which their counts are sent to all workers.
@@ -246,13 +248,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
 def count_links(aligned: DataFrame) -> DataFrame:
     """Per pair of linked ids `pair`, how many `links` in the whole corpus hold it, and whether no
     other pair with the same id of B has more, `best`."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = np.unique(np.asarray(batch.column("links").flatten()), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
-
-    counted = aligned.select("links").mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    counted = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("links"))
     counted = materialize(counted.withColumn("b", F.col("pair").bitwiseAND((1 << B_BITS) - 1)), "linked_ids")
     highest = counted.groupBy("b").agg(F.max("links").alias("most"))
     return counted.join(highest, "b").select("pair", "links", (F.col("links") == F.col("most")).cast("long").alias("best"))
@@ -289,6 +285,8 @@ def add_link_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS)
     links whose two ids are linked most often among all pairs with that id of B, and `count_sum`
     adds up, over the links, how often their ids are linked. Both are 0 for a text without tokens.
     """
-    aligned = materialize(aligned, "aligned_texts")
-    counts = materialize(count_links(aligned), "link_counts")
-    return (with_sent_counts if counts.count() <= broadcast_pairs else with_joined_counts)(aligned, counts)
+    with session_setting(aligned.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", ROWS):
+        aligned = materialize(aligned, "aligned_texts")
+        counts = materialize(count_links(aligned), "link_counts")
+        add = with_sent_counts if counts.count() <= broadcast_pairs else with_joined_counts
+        return materialize(add(aligned, counts), "counted_texts")

@@ -96,20 +96,24 @@ def new_id() -> str:
 
 
 @contextmanager
-def open_files(spark: SparkSession, most: int) -> Iterator[None]:
-    """Let each task of a write by columns keep up to ``most`` files open inside the block.
-
-    Spark otherwise sorts all rows by these columns first, which spills where a task has many.
-    """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+def session_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give a setting of the session another value for the jobs that run inside the block."""
     before = spark.conf.get(name)
-    spark.conf.set(name, most)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def open_files(spark: SparkSession, most: int):
+    """Let each task of a write by columns keep up to ``most`` files open inside the block.
+
+    Spark otherwise sorts all rows by these columns first, which spills where a task has many.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most)
+
+
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``."""
     target = f"{path.rstrip('/')}/version={new_id()}"

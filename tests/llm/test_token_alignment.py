@@ -82,3 +82,16 @@ def test_cuts_are_all_common_ends(a, b):
 
 def test_no_texts(spark, docs, files):
     assert token_alignment.add_link_counts(token_alignment.align_tokens(docs.limit(0), *files)).count() == 0
+
+
+def test_links_are_counted_in_small_batches(spark, monkeypatch):
+    from churnwise.llm import token_alignment
+
+    name, seen, add = "spark.sql.execution.arrow.maxRecordsPerBatch", [], token_alignment.with_sent_counts
+    monkeypatch.setattr(token_alignment, "with_sent_counts", lambda *a: seen.append(int(spark.conf.get(name))) or add(*a))
+    before = spark.conf.get(name)
+    pairs = [(1 << 32) | 5, (2 << 32) | 5]
+    texts = spark.createDataFrame([(1, b"a", [pairs[0], pairs[0], pairs[1]]), (2, b"b", [])], "id long, text_key binary, links array<long>")
+    found = sorted((r["id"], r["n_best"], r["count_sum"]) for r in token_alignment.add_link_counts(texts).collect())
+    assert found == [(1, 2, 5), (2, 0, 0)]
+    assert seen == [token_alignment.ROWS] and spark.conf.get(name) == before

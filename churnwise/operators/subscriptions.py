@@ -70,8 +70,8 @@ def _tier_runs(events: DataFrame) -> DataFrame:
     hours = materialize(hours, "tier-hours")
     mixed = hours.groupBy("userId", "hour").agg(F.count("*").alias("tiers"), F.max("confirms").alias("confirms"))
     mixed = materialize(mixed.where("tiers > 1 or confirms").select("userId", "hour"), "mixed-hours")
-    if mixed.count() <= BROADCAST_ROWS:
-        mixed = F.broadcast(mixed)
+    # Either way the hours are looked up in a hash table: a merge join would sort the whole log to find them.
+    mixed = mixed.hint("broadcast" if mixed.count() <= BROADCAST_ROWS else "shuffle_hash")
     plain = hours.join(mixed, ["userId", "hour"], "left_anti").select(
         "userId", "hour", F.lit(1).cast("long").alias("run"), "level", "started", F.lit(None).cast("long").alias("confirmed_at"),
         F.lit(False).alias("first_confirms"), F.lit(False).alias("last_confirms"),

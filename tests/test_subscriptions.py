@@ -64,6 +64,16 @@ def test_only_hours_with_a_change_are_put_in_order(spark, monkeypatch):
     assert sorted(r[1:3] for r in found) == [(1, "paid"), (2, "free"), (3, "paid")]
 
 
+def test_many_hours_with_a_change_do_not_sort_the_log(spark, monkeypatch):
+    looked_up, put_in_order = [], subscriptions._ordered_runs
+    monkeypatch.setattr(subscriptions, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(subscriptions, "_ordered_runs", lambda rows: looked_up.append(rows) or put_in_order(rows))
+    table = subscriptions.subscriber_movements(log_of(spark, HISTORY))
+    plan = looked_up[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert [r["paying_after"] for r in table.orderBy("week_start").collect()] == [1, 2, 1, 1]
+
+
 def test_movements_do_not_put_steady_accounts_in_order(spark, monkeypatch):
     ordered, put_in_order = [], subscriptions._ordered_runs
     monkeypatch.setattr(subscriptions, "_ordered_runs", lambda rows: ordered.append(rows.count()) or put_in_order(rows))
